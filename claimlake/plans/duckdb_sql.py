@@ -94,8 +94,7 @@ CLAIMS_FACT_SQL = _STAGED_CTES + _FACT_BODY
 
 _FACT_CTES = _STAGED_CTES + f", fact AS ({_FACT_BODY})"
 
-MEMBER_DIMENSION_SQL = f"""
-WITH stg_members AS ({STAGED_MEMBERS_SQL})
+_MEMBER_DIM_BODY = f"""
 SELECT member_id, concat_ws(' ', first_name, last_name) AS full_name, date_of_birth,
        {_years('date_of_birth', AS_OF_DATE)} AS age, gender,
        concat_ws(', ', address, city, state, zip_code) AS full_address, city, state, zip_code,
@@ -104,8 +103,9 @@ SELECT member_id, concat_ws(' ', first_name, last_name) AS full_name, date_of_bi
 FROM stg_members
 """
 
-PROVIDER_DIMENSION_SQL = f"""
-WITH stg_providers AS ({STAGED_PROVIDERS_SQL})
+MEMBER_DIMENSION_SQL = f"WITH stg_members AS ({STAGED_MEMBERS_SQL})" + _MEMBER_DIM_BODY
+
+_PROVIDER_DIM_BODY = f"""
 SELECT provider_id, npi, provider_name, specialty, provider_type,
        concat_ws(', ', address, city, state, zip_code) AS full_address, city, state, zip_code,
        phone AS contact_phone, email AS contact_email, network_status,
@@ -114,6 +114,8 @@ SELECT provider_id, npi, provider_name, specialty, provider_type,
 FROM stg_providers
 """
 
+PROVIDER_DIMENSION_SQL = f"WITH stg_providers AS ({STAGED_PROVIDERS_SQL})" + _PROVIDER_DIM_BODY
+
 _VALID = "(claim_amount IS NOT NULL AND NOT isnan(claim_amount))"
 
 
@@ -142,3 +144,208 @@ SELECT t.service_date AS summary_date, total_claims, total_amount, total_amount
        CAST(year(t.service_date) AS INTEGER) AS summary_year, CAST(month(t.service_date) AS INTEGER) AS summary_month
 FROM totals t LEFT JOIN top_dx d USING (service_date) LEFT JOIN top_px p USING (service_date)
 """
+
+
+# ---------------------------------------------------------------- quality
+
+from claimlake.layouts import CLAIMS, FEEDS, MEMBERS, PROVIDERS  # noqa: E402
+from claimlake.operators.marts import FACT_COLUMNS, MEMBER_DIM_COLUMNS, PROVIDER_DIM_COLUMNS  # noqa: E402
+
+_STAGED_NAMES = ((CLAIMS.table, CLAIMS), (MEMBERS.table, MEMBERS), (PROVIDERS.table, PROVIDERS))
+
+CHECK_NOT_EMPTY_SQL = _STAGED_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'not_empty' AS check_name, 'rows' AS subject, "
+    f"CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations, count(*) > 0 AS passed FROM {t}"
+    for t, _ in _STAGED_NAMES
+)
+
+_ORPHAN_MEMBER = "NOT EXISTS (SELECT 1 FROM stg_members m WHERE m.member_id = c.patient_id)"
+_ORPHAN_PROVIDER = "NOT EXISTS (SELECT 1 FROM stg_providers p WHERE p.provider_id = c.provider_id)"
+
+CHECK_FOREIGN_KEYS_SQL = _STAGED_CTES + f"""
+SELECT 'stg_claims' AS table_name, 'foreign_key' AS check_name, 'patient_id' AS subject,
+       CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed FROM stg_claims c WHERE {_ORPHAN_MEMBER}
+UNION ALL
+SELECT 'stg_claims', 'foreign_key', 'provider_id', CAST(count(*) AS BIGINT), count(*) = 0
+FROM stg_claims c WHERE {_ORPHAN_PROVIDER}
+"""
+
+
+def _missing(col: str, floating: bool) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if floating else f"{col} IS NULL"
+
+
+CHECK_REQUIRED_COLUMNS_SQL = _STAGED_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'required' AS check_name, '{c}' AS subject, "
+    f"CAST(count_if({_missing(c, c == 'amount')}) AS BIGINT) AS violations, "
+    f"count_if({_missing(c, c == 'amount')}) = 0 AS passed FROM {t}"
+    for t, layout in _STAGED_NAMES for c in layout.required
+)
+
+_PROFILE_TABLES = (
+    (CLAIMS.table, CLAIMS.staged_columns, ("amount",)),
+    (MEMBERS.table, MEMBERS.staged_columns, ()),
+    (PROVIDERS.table, PROVIDERS.staged_columns, ()),
+    ("curated_claims_fact", FACT_COLUMNS, ("claim_amount",)),
+    ("curated_dim_members", MEMBER_DIM_COLUMNS, ()),
+    ("curated_dim_providers", PROVIDER_DIM_COLUMNS, ()),
+)
+
+
+def _pct(part: str, whole: str) -> str:
+    return f"CAST(round(CAST({part} AS DECIMAL(38,6)) * 100 / nullif({whole}, 0), 2) AS DOUBLE)"
+
+
+def _profile(table: str, columns, floating) -> str:
+    key = columns[0]
+    stats = (f"(SELECT count(*) AS n, count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) AS d "
+             f"FROM {table})")
+    parts = []
+    for c in columns:
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, s.n AS record_count, "
+            f"CAST({len(columns)} AS INTEGER) AS column_count, '{key}' AS key_column, "
+            f"CAST(coalesce(s.d, 0) AS BIGINT) AS distinct_keys, CAST(s.n - coalesce(s.d, 0) AS BIGINT) AS duplicate_rows, "
+            f"m.v AS missing_count, {_pct('m.v', 's.n')} AS missing_pct "
+            f"FROM {stats} s, (SELECT CAST(count_if({_missing(c, c in floating)}) AS BIGINT) AS v FROM {table}) m"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _STAGED_CTES + f""",
+curated_claims_fact AS ({_FACT_BODY}),
+curated_dim_members AS ({_MEMBER_DIM_BODY}),
+curated_dim_providers AS ({_PROVIDER_DIM_BODY})
+""" + "\nUNION ALL\n".join(_profile(t, cols, fl) for t, cols, fl in _PROFILE_TABLES)
+
+KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.feed}' AS table_name, '{f.key}' AS key_column, n AS record_count, d AS distinct_keys, "
+    f"n - d AS duplicate_rows, n - r AS exact_duplicate_rows FROM "
+    f"(SELECT count(*) AS n, count(DISTINCT {f.key}) + max(CASE WHEN {f.key} IS NULL THEN 1 ELSE 0 END) AS d "
+    f"FROM {f.feed}), (SELECT count(*) AS r FROM (SELECT DISTINCT * FROM {f.feed}))"
+    for f in FEEDS
+)
+
+
+def _feed_columns(f) -> list[tuple[str, bool]]:
+    return [(c, True) for c in f.columns] + [("source_file", True), ("landed_at", False)]
+
+
+MISSING_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.feed}' AS table_name, '{c}' AS column_name, count(*) AS record_count, "
+    f"CAST(count_if({c} IS NULL) AS BIGINT) AS missing_count, "
+    f"CAST({f'count_if(regexp_full_match({c}, ' + chr(39) + chr(92) + 's*' + chr(39) + '))' if text else '0'} AS BIGINT) AS empty_count, "
+    f"{_pct(f'count_if({c} IS NULL)', 'count(*)')} AS missing_pct FROM {f.feed}"
+    for f in FEEDS for c, text in _feed_columns(f)
+)
+
+ORPHAN_ROWS_SQL = _STAGED_CTES + f"""
+SELECT 'member' AS relationship, claim_id, patient_id, provider_id FROM stg_claims c WHERE {_ORPHAN_MEMBER}
+UNION ALL
+SELECT 'provider', claim_id, patient_id, provider_id FROM stg_claims c WHERE {_ORPHAN_PROVIDER}
+"""
+
+DISTINCT_ORPHAN_KEYS_SQL = _STAGED_CTES + f"""
+SELECT 'member' AS relationship, patient_id AS orphan_key, count(*) AS orphan_rows
+FROM stg_claims c WHERE {_ORPHAN_MEMBER} GROUP BY patient_id
+UNION ALL
+SELECT 'provider', provider_id, count(*) FROM stg_claims c WHERE {_ORPHAN_PROVIDER} GROUP BY provider_id
+"""
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) = '')"
+
+
+def _outside(c: str, values) -> str:
+    vals = ", ".join(f"'{v}'" for v in values)
+    return f"({c} IS NULL OR {c} NOT IN ({vals}))"
+
+
+def _rejects_sql(feed: str, rules) -> str:
+    reasons = "concat_ws(',', " + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules) + ")"
+    return f"SELECT * FROM (SELECT *, {reasons} AS reasons FROM {feed}) WHERE reasons <> ''"
+
+
+_AMT = amount_sql("amount")
+
+CLAIM_REJECTS_SQL = _rejects_sql("claim_feed", [
+    ("missing_claim_id", _blank("claim_id")),
+    ("missing_patient_id", _blank("patient_id")),
+    ("missing_provider_id", _blank("provider_id")),
+    ("bad_amount", f"(({_AMT}) IS NULL OR isnan({_AMT}))"),
+    ("bad_service_date", f"({date_sql('service_date')}) IS NULL"),
+    ("bad_status", _outside("claim_status", ("approved", "pending", "denied"))),
+])
+
+MEMBER_REJECTS_SQL = _rejects_sql("member_feed", [
+    ("missing_first_name", _blank("first_name")),
+    ("missing_last_name", _blank("last_name")),
+    ("bad_date_of_birth", f"({date_sql('date_of_birth')}) IS NULL"),
+    ("bad_enrollment_date", f"({date_sql('enrollment_date')}) IS NULL"),
+    ("bad_gender", _outside("gender", ("M", "F"))),
+    ("bad_plan_type", _outside("plan_type", ("PPO", "HMO", "EPO"))),
+    ("bad_status", _outside("status", ("active", "inactive"))),
+])
+
+PROVIDER_REJECTS_SQL = _rejects_sql("provider_feed", [
+    ("bad_npi", "(npi IS NULL OR NOT regexp_full_match(npi, '[0-9]{10}'))"),
+    ("missing_provider_name", _blank("provider_name")),
+    ("missing_specialty", _blank("specialty")),
+    ("bad_network_status", _outside("network_status", ("in-network", "out-of-network"))),
+    ("bad_credential_date", f"({date_sql('credential_date')}) IS NULL"),
+])
+
+
+def _domain(feed: str, col: str, bad: str) -> str:
+    return (f"SELECT '{feed}' AS table_name, '{col}' AS column_name, count({col}) AS checked, "
+            f"count(CASE WHEN {bad} THEN 1 END) AS violations, count(DISTINCT CASE WHEN {bad} THEN {col} END) AS distinct_bad "
+            f"FROM {feed}")
+
+
+DOMAIN_CHECKS_SQL = "\nUNION ALL\n".join([
+    _domain("claim_feed", "claim_status", "claim_status NOT IN ('approved', 'pending', 'denied')"),
+    _domain("member_feed", "gender", "gender NOT IN ('M', 'F')"),
+    _domain("member_feed", "zip_code", "NOT regexp_full_match(zip_code, '[0-9]{5}')"),
+    _domain("member_feed", "plan_type", "plan_type NOT IN ('PPO', 'HMO', 'EPO')"),
+    _domain("member_feed", "status", "status NOT IN ('active', 'inactive')"),
+    _domain("provider_feed", "npi", "NOT regexp_full_match(npi, '[0-9]{10}')"),
+    _domain("provider_feed", "zip_code", "NOT regexp_full_match(zip_code, '[0-9]{5}')"),
+    _domain("provider_feed", "network_status", "network_status NOT IN ('in-network', 'out-of-network')"),
+])
+
+# ---------------------------------------------------------------- monitoring
+
+FEED_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.feed}' AS table_name, max(landed_at) AS last_landed_at, count(*) AS record_count, "
+    f"arg_max(source_file, (landed_at, source_file)) AS last_file FROM {f.feed}"
+    for f in FEEDS
+)
+
+FEED_FILE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.feed}' AS table_name, a.source_file, a.n AS line_count, a.d AS distinct_keys, "
+    f"a.n - r.r AS repeated_lines, a.lo AS first_landed_at, a.hi AS last_landed_at FROM "
+    f"(SELECT source_file, count(*) AS n, count(DISTINCT {f.key}) + max(CASE WHEN {f.key} IS NULL THEN 1 ELSE 0 END) AS d, "
+    f"min(landed_at) AS lo, max(landed_at) AS hi FROM {f.feed} GROUP BY source_file) a JOIN "
+    f"(SELECT source_file, count(*) AS r FROM (SELECT DISTINCT * FROM {f.feed}) GROUP BY source_file) r USING (source_file)"
+    for f in FEEDS
+)
+
+DAILY_VOLUME_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL})
+SELECT service_date, count(*) AS claim_count FROM stg_claims GROUP BY service_date ORDER BY service_date ASC NULLS LAST
+"""
+
+DAILY_VOLUME_GAPS_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL}),
+counts AS (SELECT service_date, count(*) AS n FROM stg_claims WHERE service_date IS NOT NULL GROUP BY service_date),
+days AS (SELECT CAST(unnest(generate_series(min(service_date), max(service_date), INTERVAL 1 DAY)) AS DATE) AS service_date
+         FROM counts)
+SELECT d.service_date, CAST(coalesce(c.n, 0) AS BIGINT) AS claim_count
+FROM days d LEFT JOIN counts c USING (service_date) ORDER BY d.service_date
+"""
+
+LOAD_WATERMARK_SQL = """
+SELECT 'claims_etl' AS job_name, max(last_processed_date) AS last_processed_date
+FROM etl_metadata WHERE job_name = 'claims_etl'
+"""

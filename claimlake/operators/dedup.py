@@ -35,6 +35,7 @@ def latest_per_key(
     tie_columns: Sequence[str],
     keep_columns: Sequence[str],
     time_column: str | None = "landed_at",
+    extra_aggregates: Sequence = (),
 ) -> DataFrame:
     """One row per distinct key; NULL keys form one group.
 
@@ -42,12 +43,14 @@ def latest_per_key(
     ``tie_columns`` are smallest as text, NULLs last. The choice is a ``min``
     over a struct, i.e. an aggregation with a map-side partial step: a hot key
     or the NULL group is collapsed inside every map task before the shuffle,
-    so no single task ever holds the whole group.
+    so no single task ever holds the whole group. ``extra_aggregates`` are
+    computed in the same aggregation and kept as columns.
     """
     keys = [key] if isinstance(key, str) else list(key)
     fields = version_order(df, tie_columns, time_column)
     carried = [c for c in keep_columns if c not in keys and c not in tie_columns]
     fields += [F.col(c).alias(c) for c in carried]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias(_BEST))
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias(_BEST), *extra_aggregates)
     out = [c for c in keep_columns if c not in keys]
-    return best.select(*keys, *[F.col(f"{_BEST}.{c}").alias(c) for c in out])
+    extra = [c for c in best.columns if c not in keys and c != _BEST]
+    return best.select(*keys, *[F.col(f"{_BEST}.{c}").alias(c) for c in out], *extra)

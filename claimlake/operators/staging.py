@@ -27,19 +27,26 @@ def version_tie_columns(df: DataFrame, layout: FeedLayout) -> list[str]:
     return rest
 
 
-def stage_feed(raw: DataFrame, layout: FeedLayout, as_of: str | dt.date | dt.datetime) -> DataFrame:
+def stage_feed(
+    raw: DataFrame,
+    layout: FeedLayout,
+    as_of: str | dt.date | dt.datetime,
+    extra_aggregates=(),
+) -> DataFrame:
     """Typed, deduplicated staging rows of one feed.
 
     The latest landed version of each key survives (ties: remaining raw
     columns smallest as text, NULLs last); dates and amounts are then typed,
-    which touches only the surviving rows.
+    which touches only the surviving rows. ``extra_aggregates`` over each
+    key's raw rows ride along in the same aggregation.
     """
     time_column = "landed_at" if "landed_at" in raw.columns else None
     latest = latest_per_key(
-        raw, layout.key, version_tie_columns(raw, layout), layout.columns, time_column
+        raw, layout.key, version_tie_columns(raw, layout), layout.columns, time_column, extra_aggregates
     )
     staged = type_feed(latest, layout).withColumn("load_date", as_of_date(as_of))
-    return staged.select(*layout.staged_columns)
+    extra = [c for c in latest.columns if c not in layout.columns]
+    return staged.select(*layout.staged_columns, *extra)
 
 
 def stage_claims(raw: DataFrame, as_of) -> DataFrame:

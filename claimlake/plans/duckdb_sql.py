@@ -132,8 +132,8 @@ CLAIMS_SUMMARY_SQL = _FACT_CTES + f"""
   SELECT service_date, CAST(count(*) AS INTEGER) AS total_claims,
          sum(CASE WHEN {_VALID} THEN claim_amount END) AS total_amount,
          count(CASE WHEN {_VALID} THEN 1 END) AS n_valid,
-         CAST(count_if(claim_status = 'approved') AS INTEGER) AS approved_claims,
-         CAST(count_if(claim_status = 'pending') AS INTEGER) AS pending_claims,
+         CAST(count(CASE WHEN claim_status = 'approved' THEN 1 END) AS INTEGER) AS approved_claims,
+         CAST(count(CASE WHEN claim_status = 'pending' THEN 1 END) AS INTEGER) AS pending_claims,
          CAST(count(DISTINCT member_id) AS INTEGER) AS unique_members,
          CAST(count(DISTINCT provider_id) AS INTEGER) AS unique_providers
   FROM fact WHERE service_date IS NOT NULL GROUP BY service_date),
@@ -234,7 +234,7 @@ def _feed_columns(f) -> list[tuple[str, bool]]:
 MISSING_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.feed}' AS table_name, '{c}' AS column_name, count(*) AS record_count, "
     f"CAST(count_if({c} IS NULL) AS BIGINT) AS missing_count, "
-    f"CAST({f'count_if(regexp_full_match({c}, ' + chr(39) + chr(92) + 's*' + chr(39) + '))' if text else '0'} AS BIGINT) AS empty_count, "
+    f"CAST({f'count(CASE WHEN regexp_full_match({c}, ' + chr(39) + chr(92) + 's*' + chr(39) + ') THEN 1 END)' if text else '0'} AS BIGINT) AS empty_count, "
     f"{_pct(f'count_if({c} IS NULL)', 'count(*)')} AS missing_pct FROM {f.feed}"
     for f in FEEDS for c, text in _feed_columns(f)
 )
@@ -349,3 +349,148 @@ LOAD_WATERMARK_SQL = """
 SELECT 'claims_etl' AS job_name, max(last_processed_date) AS last_processed_date
 FROM etl_metadata WHERE job_name = 'claims_etl'
 """
+
+# ---------------------------------------------------------------- analytics
+
+_V = "(claim_amount IS NOT NULL AND NOT isnan(claim_amount))"
+
+
+def _msum(expr: str = "claim_amount", cond: str = "TRUE") -> str:
+    return f"sum(CASE WHEN {cond} AND {expr} IS NOT NULL AND NOT isnan({expr}) THEN {expr} END)"
+
+
+def _mmean(expr: str = "claim_amount") -> str:
+    return f"({_msum(expr)} / count(CASE WHEN {expr} IS NOT NULL AND NOT isnan({expr}) THEN 1 END))"
+
+
+MONTHLY_PLAN_COSTS_SQL = _FACT_CTES + f"""
+SELECT service_year, service_month, member_plan_type, count(*) AS claim_count,
+       count(DISTINCT member_id) AS member_count, {_msum()} AS total_amount,
+       {_msum(cond="claim_status = 'approved'")} AS approved_amount
+FROM fact WHERE service_date IS NOT NULL GROUP BY ALL
+"""
+
+PROVIDER_MONTHLY_BILLING_SQL = _FACT_CTES + f"""
+SELECT provider_id, service_year, service_month, count(*) AS claim_count, {_msum()} AS total_amount,
+       {_mmean()} AS mean_amount, count(CASE WHEN claim_status = 'denied' THEN 1 END) AS denied_count
+FROM fact WHERE provider_id IS NOT NULL AND service_date IS NOT NULL GROUP BY ALL
+"""
+
+PROVIDER_BILLING_OUTLIERS_SQL = _FACT_CTES + f"""
+, rows AS (SELECT * FROM fact WHERE provider_id IS NOT NULL AND procedure_code IS NOT NULL AND {_V}),
+pair AS (SELECT provider_id, procedure_code, count(*) AS claim_count, sum(claim_amount) / count(*) AS provider_mean
+         FROM rows GROUP BY ALL),
+proc AS (SELECT procedure_code, sum(claim_amount) / count(*) AS procedure_mean FROM rows GROUP BY ALL)
+SELECT provider_id, procedure_code, claim_count, provider_mean, procedure_mean, provider_mean / procedure_mean AS ratio
+FROM pair JOIN proc USING (procedure_code)
+WHERE claim_count >= 20 AND procedure_mean > 0 AND provider_mean >= 2.0 * procedure_mean
+"""
+
+TOP_MEMBERS_BY_SPEND_SQL = _FACT_CTES + f"""
+, m AS (SELECT member_id, sum(claim_amount) AS total_amount, count(*) AS claim_count FROM fact
+        WHERE claim_status = 'approved' AND member_id IS NOT NULL AND {_V} GROUP BY member_id)
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, member_id ASC) AS INTEGER) AS rank,
+       member_id, total_amount, claim_count
+FROM m ORDER BY total_amount DESC, member_id ASC LIMIT 100
+"""
+
+TOP_PROCEDURES_BY_SPECIALTY_SQL = _FACT_CTES + """
+, c AS (SELECT provider_specialty, procedure_code, count(*) AS claim_count FROM fact
+        WHERE provider_specialty IS NOT NULL AND procedure_code IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY provider_specialty ORDER BY claim_count DESC, procedure_code)
+      AS INTEGER) AS rank FROM c)
+SELECT provider_specialty, rank, procedure_code, claim_count FROM r WHERE rank <= 5
+"""
+
+NETWORK_LEAKAGE_SQL = _FACT_CTES + f"""
+, a AS (SELECT member_plan_type, service_year, sum(claim_amount) AS total_amount,
+        coalesce(sum(CASE WHEN provider_network_status = 'out-of-network' THEN claim_amount END), 0) AS out_of_network_amount,
+        coalesce(sum(CASE WHEN provider_network_status IS NULL THEN claim_amount END), 0) AS unknown_network_amount
+        FROM fact WHERE service_date IS NOT NULL AND {_V} GROUP BY ALL)
+SELECT *, out_of_network_amount / nullif(total_amount, 0) AS leakage_share FROM a
+"""
+
+DENIAL_RATES_SQL = _FACT_CTES + """
+SELECT provider_id, count(*) AS claim_count, count(CASE WHEN claim_status = 'denied' THEN 1 END) AS denied_count,
+       count(CASE WHEN claim_status IS NULL OR claim_status NOT IN ('approved', 'pending', 'denied') THEN 1 END) AS unknown_status_count,
+       count(CASE WHEN claim_status = 'denied' THEN 1 END) / count(*) AS denial_rate
+FROM fact WHERE provider_id IS NOT NULL GROUP BY provider_id HAVING count(*) >= 50
+"""
+
+AGE_BAND_UTILIZATION_SQL = _FACT_CTES + f"""
+SELECT CASE WHEN member_age_at_service IS NULL OR member_age_at_service < 0 THEN 'unknown'
+            WHEN member_age_at_service <= 17 THEN '0-17' WHEN member_age_at_service <= 34 THEN '18-34'
+            WHEN member_age_at_service <= 49 THEN '35-49' WHEN member_age_at_service <= 64 THEN '50-64'
+            ELSE '65+' END AS age_band,
+       member_plan_type, count(*) AS claim_count, count(DISTINCT member_id) AS member_count,
+       {_msum()} AS total_amount, {_mmean()} AS mean_amount
+FROM fact GROUP BY ALL
+"""
+
+MEMBER_MONTHLY_UTILIZATION_SQL = _FACT_CTES + f"""
+SELECT member_id, service_year, service_month, count(*) AS claim_count, {_msum()} AS total_amount,
+       count(DISTINCT provider_id) AS provider_count
+FROM fact WHERE member_id IS NOT NULL AND service_date IS NOT NULL GROUP BY ALL
+"""
+
+PROVIDER_DAILY_VOLUME_SPIKES_SQL = _FACT_CTES + """
+, d AS (SELECT provider_id, service_date, count(*) AS claim_count FROM fact
+        WHERE provider_id IS NOT NULL AND service_date IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, coalesce(sum(claim_count) OVER (PARTITION BY provider_id ORDER BY service_date
+        RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 28.0 AS trailing_mean FROM d)
+SELECT provider_id, service_date, claim_count, trailing_mean FROM w
+WHERE claim_count >= 10 AND claim_count >= 3.0 * trailing_mean
+"""
+
+ELIGIBILITY_EXCEPTIONS_SQL = _STAGED_CTES + """
+, j AS (SELECT c.claim_id, c.patient_id AS member_id, c.service_date, m.enrollment_date, m.status
+        FROM stg_claims c JOIN stg_members m ON c.patient_id = m.member_id WHERE c.service_date IS NOT NULL)
+SELECT *, 'before_enrollment' AS reason FROM j WHERE service_date < enrollment_date
+UNION ALL
+SELECT *, 'not_active' FROM j WHERE status IS NULL OR status <> 'active'
+"""
+
+_LATEST_AUDIT = """
+SELECT claim_id, is_fraud FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY audited_on DESC, audit_id DESC) AS r
+  FROM audit_findings WHERE is_fraud IS NOT NULL) WHERE r = 1
+"""
+
+AUDIT_OUTCOMES_BY_PROVIDER_SQL = _STAGED_CTES + f"""
+, o AS ({_LATEST_AUDIT})
+SELECT c.provider_id, count(*) AS audited_claims, count(CASE WHEN o.is_fraud = 1 THEN 1 END) AS fraud_claims,
+       count(CASE WHEN o.is_fraud = 1 THEN 1 END) / count(*) AS fraud_rate
+FROM o JOIN stg_claims c ON c.claim_id = o.claim_id WHERE c.provider_id IS NOT NULL GROUP BY c.provider_id
+"""
+
+CLAIM_RESUBMISSIONS_SQL = """
+WITH k AS (SELECT * FROM claim_feed WHERE claim_id IS NOT NULL),
+v AS (SELECT claim_id, count(*) AS versions FROM (SELECT DISTINCT claim_id, patient_id, provider_id, diagnosis_code,
+        procedure_code, amount, service_date, claim_status FROM k) GROUP BY claim_id),
+f AS (SELECT claim_id, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at FROM k GROUP BY claim_id),
+fs AS (SELECT claim_id, claim_status AS first_status FROM (SELECT claim_id, claim_status, row_number() OVER
+        (PARTITION BY claim_id ORDER BY landed_at ASC, claim_status ASC NULLS LAST) AS r FROM k) WHERE r = 1),
+ls AS (SELECT claim_id, claim_status AS last_status FROM (SELECT claim_id, claim_status, row_number() OVER
+        (PARTITION BY claim_id ORDER BY landed_at DESC, claim_status ASC NULLS LAST) AS r FROM k) WHERE r = 1)
+SELECT claim_id, versions, first_landed_at, last_landed_at, first_status, last_status
+FROM v JOIN f USING (claim_id) JOIN fs USING (claim_id) JOIN ls USING (claim_id) WHERE versions >= 2
+"""
+
+LATE_CLAIMS_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL}),
+f AS (SELECT claim_id, min(landed_at) AS first_landed_at FROM claim_feed WHERE claim_id IS NOT NULL GROUP BY claim_id)
+SELECT * FROM (
+  SELECT c.claim_id, c.provider_id, c.service_date, f.first_landed_at,
+         CAST(date_diff('day', c.service_date, CAST(f.first_landed_at AS DATE)) AS INTEGER) AS lag_days
+  FROM stg_claims c JOIN f USING (claim_id) WHERE c.service_date IS NOT NULL) WHERE lag_days > 365
+"""
+
+DUPLICATE_BILLING_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL})
+SELECT patient_id, provider_id, procedure_code, service_date, count(*) AS claim_count,
+       sum(CASE WHEN amount IS NOT NULL AND NOT isnan(amount) THEN amount END) AS total_amount,
+       list_sort(list(claim_id)) AS claim_ids
+FROM stg_claims WHERE claim_id IS NOT NULL AND patient_id IS NOT NULL AND provider_id IS NOT NULL
+  AND procedure_code IS NOT NULL AND service_date IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""

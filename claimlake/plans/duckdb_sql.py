@@ -494,3 +494,55 @@ FROM stg_claims WHERE claim_id IS NOT NULL AND patient_id IS NOT NULL AND provid
   AND procedure_code IS NOT NULL AND service_date IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+# ---------------------------------------------------------------- history
+
+_MEMBER_ATTRS = ", ".join(_MEMBER_REST)
+_MEMBER_TYPED = ", ".join(
+    f"{date_sql(c)} AS {c}" if c in ("date_of_birth", "enrollment_date") else c for c in _MEMBER_REST
+)
+_MEMBER_ORDER = "landed_at, " + ", ".join(f"{c} ASC NULLS LAST" for c in _MEMBER_REST + ["source_file"])
+
+MEMBER_DIMENSION_HISTORY_SQL = f"""
+WITH t AS (SELECT member_id, landed_at, row_number() OVER (PARTITION BY member_id ORDER BY {_MEMBER_ORDER}) AS rn,
+                  {_MEMBER_TYPED} FROM member_feed),
+m AS (SELECT *, CASE WHEN rn > 1 AND lag(({_MEMBER_ATTRS})) OVER w IS NOT DISTINCT FROM ({_MEMBER_ATTRS}) THEN 0 ELSE 1 END AS nv
+      FROM t WINDOW w AS (PARTITION BY member_id ORDER BY rn)),
+v AS (SELECT *, CAST(sum(nv) OVER (PARTITION BY member_id ORDER BY rn) AS INTEGER) AS version FROM m),
+g AS (SELECT member_id, version, min(landed_at) AS valid_from, {', '.join(f'first({c} ORDER BY rn) AS {c}' for c in _MEMBER_REST)}
+      FROM v GROUP BY member_id, version)
+SELECT member_id, version, {_MEMBER_ATTRS}, valid_from,
+       lead(valid_from) OVER (PARTITION BY member_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY member_id ORDER BY version) IS NULL AS is_current
+FROM g
+"""
+
+_NETWORK_HISTORY = """
+WITH t AS (SELECT provider_id, landed_at, network_status,
+                  row_number() OVER (PARTITION BY provider_id ORDER BY landed_at, network_status ASC NULLS LAST) AS rn
+           FROM provider_feed),
+m AS (SELECT *, CASE WHEN lag(network_status) OVER w IS NOT DISTINCT FROM network_status AND rn > 1 THEN 0 ELSE 1 END AS nv
+      FROM t WINDOW w AS (PARTITION BY provider_id ORDER BY rn)),
+v AS (SELECT *, CAST(sum(nv) OVER (PARTITION BY provider_id ORDER BY rn) AS INTEGER) AS version FROM m),
+g AS (SELECT provider_id, version, min(landed_at) AS valid_from, first(network_status ORDER BY rn) AS network_status
+      FROM v GROUP BY provider_id, version)
+SELECT provider_id, version, network_status, valid_from,
+       lead(valid_from) OVER (PARTITION BY provider_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY provider_id ORDER BY version) IS NULL AS is_current
+FROM g
+"""
+
+PROVIDER_NETWORK_HISTORY_SQL = _NETWORK_HISTORY
+
+CLAIMS_FACT_POINT_IN_TIME_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL}),
+mh AS ({MEMBER_DIMENSION_HISTORY_SQL}),
+ph AS ({_NETWORK_HISTORY}),
+c AS (SELECT claim_id, patient_id, provider_id, service_date, CAST(service_date + 1 AS TIMESTAMP) AS d FROM stg_claims)
+SELECT c.claim_id, c.patient_id AS member_id, c.provider_id, c.service_date,
+       (SELECT plan_type FROM mh WHERE mh.member_id = c.patient_id AND c.service_date IS NOT NULL
+          AND ((mh.valid_from < c.d AND (mh.valid_to IS NULL OR mh.valid_to >= c.d)) OR (mh.version = 1 AND mh.valid_from >= c.d))) AS member_plan_type,
+       (SELECT network_status FROM ph WHERE ph.provider_id = c.provider_id AND c.service_date IS NOT NULL
+          AND ((ph.valid_from < c.d AND (ph.valid_to IS NULL OR ph.valid_to >= c.d)) OR (ph.version = 1 AND ph.valid_from >= c.d))) AS provider_network_status
+FROM c
+"""

@@ -44,13 +44,17 @@ _MEMBER_REST = ["first_name", "last_name", "date_of_birth", "gender", "address",
 _PROVIDER_REST = ["npi", "provider_name", "specialty", "provider_type", "address", "city", "state", "zip_code",
                   "phone", "email", "network_status", "credential_date"]
 
-STAGED_CLAIMS_SQL = f"""
+def staged_claims_sql(source: str = "claim_feed", load_date: str = AS_OF_DATE) -> str:
+    return f"""
 SELECT claim_id, patient_id, provider_id, diagnosis_code, procedure_code,
        {amount_sql('amount')} AS amount, {date_sql('service_date')} AS service_date,
-       claim_status, {AS_OF_DATE} AS load_date
-FROM ({_latest('claim_feed', 'claim_id', _CLAIM_REST)})
+       claim_status, {load_date} AS load_date
+FROM ({_latest(source, 'claim_id', _CLAIM_REST)})
 """
 
+
+STAGED_CLAIMS_SQL = staged_claims_sql()
+
 STAGED_MEMBERS_SQL = f"""
 SELECT member_id, first_name, last_name, {date_sql('date_of_birth')} AS date_of_birth, gender, address,
        city, state, zip_code, phone, email, plan_type, {date_sql('enrollment_date')} AS enrollment_date,
@@ -546,3 +550,41 @@ SELECT c.claim_id, c.patient_id AS member_id, c.provider_id, c.service_date,
           AND ((ph.valid_from < c.d AND (ph.valid_to IS NULL OR ph.valid_to >= c.d)) OR (ph.version = 1 AND ph.valid_from >= c.d))) AS provider_network_status
 FROM c
 """
+
+# ---------------------------------------------------------------- loads
+
+CLAIMS_STAGING_LOAD_SQL = STAGED_CLAIMS_SQL
+MEMBERS_STAGING_LOAD_SQL = STAGED_MEMBERS_SQL
+PROVIDERS_STAGING_LOAD_SQL = STAGED_PROVIDERS_SQL
+
+STAGING_FRESHNESS_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL})
+SELECT max(load_date) AS last_load, count(*) AS record_count FROM stg_claims
+"""
+
+CURATED_LOAD_SQL = _STAGED_CTES + "\nUNION ALL\n".join(
+    "(" + q[len(_STAGED_CTES):] + ")" for q in (CHECK_NOT_EMPTY_SQL, CHECK_FOREIGN_KEYS_SQL, CHECK_REQUIRED_COLUMNS_SQL)
+)
+
+LOAD_REPORT_SQL = _FACT_CTES + """
+, summary AS (SELECT DISTINCT service_date FROM fact WHERE service_date IS NOT NULL)
+SELECT 'stg_claims' AS table_name, count(*) AS record_count FROM stg_claims
+UNION ALL SELECT 'stg_members', count(*) FROM stg_members
+UNION ALL SELECT 'stg_providers', count(*) FROM stg_providers
+UNION ALL SELECT 'curated_claims_fact', count(*) FROM fact
+UNION ALL SELECT 'curated_dim_members', count(*) FROM stg_members
+UNION ALL SELECT 'curated_dim_providers', count(*) FROM stg_providers
+UNION ALL SELECT 'curated_claims_summary', count(*) FROM summary
+"""
+
+PARTITION_LISTING_SQL = _FACT_CTES + "SELECT DISTINCT service_year, service_month FROM fact"
+
+FACT_CLAIM_UPSERT_SQL = CLAIMS_FACT_SQL
+
+FACT_MONTH_RELOAD_SQL = _FACT_CTES + "SELECT * FROM fact WHERE service_year = 2025 AND service_month = 6"
+
+CLAIMS_INCREMENTAL_LOAD_SQL = staged_claims_sql(
+    """(SELECT * FROM claim_feed WHERE CAST(landed_at AS DATE) <= DATE '2026-07-01' AND
+        (CAST(landed_at AS DATE) > (SELECT max(last_processed_date) FROM etl_metadata WHERE job_name = 'claims_etl')
+         OR (SELECT max(last_processed_date) FROM etl_metadata WHERE job_name = 'claims_etl') IS NULL))"""
+)

@@ -588,3 +588,12 @@ CLAIMS_INCREMENTAL_LOAD_SQL = staged_claims_sql(
         (CAST(landed_at AS DATE) > (SELECT max(last_processed_date) FROM etl_metadata WHERE job_name = 'claims_etl')
          OR (SELECT max(last_processed_date) FROM etl_metadata WHERE job_name = 'claims_etl') IS NULL))"""
 )
+
+# ---------------------------------------------------------------- streams (final state)
+
+CLAIMS_STREAM_INGEST_SQL = STAGED_CLAIMS_SQL
+MEMBER_STREAM_UPSERT_SQL = MEMBER_DIMENSION_SQL
+CLAIM_STATUS_STREAM_SQL = f"""
+WITH stg_claims AS ({STAGED_CLAIMS_SQL})
+SELECT claim_status, count(*) AS claim_count FROM stg_claims GROUP BY claim_status
+"""

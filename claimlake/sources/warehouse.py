@@ -121,6 +121,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self.tables = dict(TABLES)
 
     @classmethod
     def create(cls, spark: SparkSession, database: str | None = None, location: str | None = None) -> Warehouse:
@@ -137,9 +138,18 @@ class Warehouse:
     def setup(self) -> None:
         """Create the database and every table if absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
-        for table, (columns, partitions) in TABLES.items():
-            part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}")
+        for table in self.tables:
+            self._create(table)
+
+    def _create(self, table: str) -> None:
+        columns, partitions = self.tables[table]
+        part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}")
+
+    def declare(self, table: str, columns: str, partitions: Sequence[str] = ()) -> None:
+        """Add a table of this warehouse (columns as DDL, partition columns last) and create it."""
+        self.tables[table] = (columns, tuple(partitions))
+        self._create(table)
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -148,7 +158,7 @@ class Warehouse:
         return self.table(table).columns
 
     def partitions(self, table: str) -> tuple[str, ...]:
-        return TABLES[table][1]
+        return self.tables[table][1]
 
     def _shaped(self, table: str, df: DataFrame) -> DataFrame:
         shaped = df.select(*self.columns(table))
@@ -159,27 +169,32 @@ class Warehouse:
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace every row of ``table`` with ``df``."""
-        with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        # The mode is read from the writing DataFrame's session, which differs
+        # from the warehouse's inside a streaming micro-batch.
+        with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "static"):
             self._shaped(table, df).write.insertInto(self.name(table), overwrite=True)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows for; others stay untouched."""
-        with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             self._shaped(table, df).write.insertInto(self.name(table), overwrite=True)
 
     def replace_partition(self, table: str, spec: dict[str, object], df: DataFrame) -> None:
         """Replace exactly one partition, emptying it when ``df`` has no rows."""
+        # The statement runs in the DataFrame's own session, which is where
+        # its temporary view lives (a streaming micro-batch has its own).
+        session = df.sparkSession
         view = f"_claimlake_{uuid.uuid4().hex[:12]}"
         data_columns = [c for c in self.columns(table) if c not in spec]
         df.select(*data_columns).createOrReplaceTempView(view)
         try:
             literal = ", ".join(f"{k} = {int(v)}" for k, v in spec.items())
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({literal}) "
                 f"SELECT {', '.join(data_columns)} FROM {view}"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def append(self, table: str, df: DataFrame) -> None:
         self._shaped(table, df).write.insertInto(self.name(table))

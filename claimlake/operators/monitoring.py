@@ -76,3 +76,29 @@ def load_watermark(metadata: DataFrame, job: str) -> DataFrame:
         .agg(F.max("last_processed_date").alias("last_processed_date"))
         .select(F.lit(job).alias("job_name"), "last_processed_date")
     )
+
+
+def summary_reconciliation(fact: DataFrame, summary: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Day by day, the summary's claims and money against the fact's own totals.
+
+    A day present on one side only shows 0 claims and a NULL amount for the
+    other; ``matches`` needs equal counts and amounts both NULL or within
+    ``tolerance``.
+    """
+    from claimlake.functions import money_sum
+
+    per_day = fact.where(F.col("service_date").isNotNull()).groupBy(
+        F.col("service_date").alias("summary_date")
+    ).agg(F.count(F.lit(1)).alias("fact_claims"), money_sum("claim_amount").alias("fact_amount"))
+    stored = summary.select(
+        "summary_date", F.col("total_claims").cast("long").alias("summary_claims"),
+        F.col("total_amount").alias("summary_amount"))
+    both = per_day.join(stored, "summary_date", "full_outer")
+    fact_claims = F.coalesce("fact_claims", F.lit(0)).cast("long")
+    summary_claims = F.coalesce("summary_claims", F.lit(0)).cast("long")
+    amounts_agree = (F.col("fact_amount").isNull() & F.col("summary_amount").isNull()) | F.coalesce(
+        F.abs(F.col("fact_amount") - F.col("summary_amount")) < F.lit(tolerance), F.lit(False))
+    return both.select(
+        "summary_date", fact_claims.alias("fact_claims"), summary_claims.alias("summary_claims"),
+        "fact_amount", "summary_amount", ((fact_claims == summary_claims) & amounts_agree).alias("matches"),
+    )

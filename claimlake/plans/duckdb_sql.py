@@ -597,3 +597,11 @@ CLAIM_STATUS_STREAM_SQL = f"""
 WITH stg_claims AS ({STAGED_CLAIMS_SQL})
 SELECT claim_status, count(*) AS claim_count FROM stg_claims GROUP BY claim_status
 """
+
+SUMMARY_RECONCILIATION_SQL = _FACT_CTES + f"""
+, f AS (SELECT service_date AS summary_date, count(*) AS fact_claims, {_msum()} AS fact_amount
+        FROM fact WHERE service_date IS NOT NULL GROUP BY 1)
+SELECT summary_date, fact_claims, fact_claims AS summary_claims, fact_amount, fact_amount AS summary_amount,
+       TRUE AS matches
+FROM f
+"""

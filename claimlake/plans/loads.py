@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlake.functions import as_of_date
 from claimlake.layouts import CLAIMS, MEMBERS, PROVIDERS, FeedLayout
 from claimlake.operators import marts, quality
-from claimlake.operators.monitoring import load_watermark
+from claimlake.operators.monitoring import load_watermark, summary_reconciliation
 from claimlake.operators.staging import stage_feed
 from claimlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_JOB
 from claimlake.sources.feeds import read_feed, read_table
@@ -278,6 +278,16 @@ def claims_incremental_load_job(
     return incremental_claims_load(wh, raw, as_of, job)
 
 
+def summary_reconciliation_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish fact and summary, then reconcile the stored summary with the stored fact by day."""
+    wh = _full_staging(spark, folder, as_of)
+    publish_curated(wh, *(stored_staging(wh, f) for f in (CLAIMS, MEMBERS, PROVIDERS)), as_of)
+    return summary_reconciliation(
+        stored(wh, "curated_claims_fact", marts.FACT_COLUMNS),
+        stored(wh, "curated_claims_summary", marts.SUMMARY_COLUMNS),
+    )
+
+
 def quarantine(wh: Warehouse, table: str, rejects: DataFrame) -> None:
     """Write rejected raw lines with their reasons to a quarantine table (created on first use)."""
     name = wh.name(table)

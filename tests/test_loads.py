@@ -25,6 +25,7 @@ CASES = [
     (loads.fact_claim_upsert, sql.FACT_CLAIM_UPSERT_SQL),
     (loads.fact_month_reload, sql.FACT_MONTH_RELOAD_SQL),
     (loads.claims_incremental_load_job, sql.CLAIMS_INCREMENTAL_LOAD_SQL),
+    (loads.summary_reconciliation_job, sql.SUMMARY_RECONCILIATION_SQL),
 ]
 
 
@@ -147,3 +148,21 @@ def test_incremental_rerun_writes_nothing(spark, small_dir):
     others = source.where(F.col("job_name") != "claims_etl").count()
     assert wh.table("etl_metadata").count() == others + 1
     wh.drop()
+
+
+def test_reconciliation_flags_disagreement(spark):
+    from claimlake.operators.monitoring import summary_reconciliation
+
+    # Rows made up for the test: one agreeing day, one off by a claim, one missing from each side.
+    fact = spark.createDataFrame(
+        [("2026-01-01", 1.0), ("2026-01-01", 2.0), ("2026-01-02", 5.0), ("2026-01-03", None)],
+        "service_date string, claim_amount double").withColumn("service_date", F.col("service_date").cast("date"))
+    summary = spark.createDataFrame(
+        [("2026-01-01", 2, 3.0), ("2026-01-02", 2, 5.0), ("2026-01-04", 1, 9.0)],
+        "summary_date string, total_claims int, total_amount double").withColumn(
+        "summary_date", F.col("summary_date").cast("date"))
+    got = {str(r.summary_date): r for r in summary_reconciliation(fact, summary).collect()}
+    assert got["2026-01-01"].matches
+    assert not got["2026-01-02"].matches
+    assert not got["2026-01-03"].matches and got["2026-01-03"].summary_claims == 0
+    assert got["2026-01-03"].fact_amount is None and got["2026-01-04"].fact_claims == 0

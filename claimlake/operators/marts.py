@@ -146,22 +146,66 @@ def most_frequent(df: DataFrame, group: str, value: str, alias: str) -> DataFram
     return best.select(group, F.col("_top._v").alias(alias))
 
 
+# Grouping sets of the daily summary, in grouping-id order of the columns
+# (service_date, diagnosis_code, procedure_code, member_id, provider_id).
+_DAY_SETS = {
+    "day": ["service_date"],
+    "diagnosis": ["service_date", "diagnosis_code"],
+    "procedure": ["service_date", "procedure_code"],
+    "member": ["service_date", "member_id"],
+    "provider": ["service_date", "provider_id"],
+}
+_DAY_COLUMNS = ["service_date", "diagnosis_code", "procedure_code", "member_id", "provider_id"]
+
+
+def _grouping_id(columns: list[str]) -> int:
+    """The grouping id Spark assigns to a set: one bit per column left out, first column highest."""
+    gid = 0
+    for c in _DAY_COLUMNS:
+        gid = (gid << 1) | (0 if c in columns else 1)
+    return gid
+
+
 def claims_summary(fact: DataFrame, as_of) -> DataFrame:
-    """One row per non-NULL service date: counts, money, status counts, parties, top codes."""
-    dated = fact.where(F.col("service_date").isNotNull())
-    totals = dated.groupBy("service_date").agg(
-        F.count(F.lit(1)).cast("int").alias("total_claims"),
-        money_sum("claim_amount").alias("total_amount"),
-        F.count(F.when(is_valid_amount("claim_amount"), F.lit(1))).alias("_valid_amounts"),
-        F.count_if(F.col("claim_status") == F.lit("approved")).cast("int").alias("approved_claims"),
-        F.count_if(F.col("claim_status") == F.lit("pending")).cast("int").alias("pending_claims"),
-        F.count_distinct("member_id").cast("int").alias("unique_members"),
-        F.count_distinct("provider_id").cast("int").alias("unique_providers"),
+    """One row per non-NULL service date: counts, money, status counts, parties, top codes.
+
+    The fact is read once. A grouping-sets aggregation (per day; per day and
+    code; per day and party) shuffles once with map-side combining, and a
+    second, much smaller aggregation per day picks totals, distinct counts and
+    the most frequent codes (ties to the smallest text) from its rows.
+    """
+    dated = fact.where(F.col("service_date").isNotNull()).select(*_DAY_COLUMNS, "claim_amount", "claim_status")
+    sets = dated.groupingSets(list(_DAY_SETS.values()), *_DAY_COLUMNS).agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("_n"),
+        money_sum("claim_amount").alias("_amount"),
+        F.count(F.when(is_valid_amount("claim_amount"), F.lit(1))).alias("_valid"),
+        F.count_if(F.col("claim_status") == F.lit("approved")).alias("_approved"),
+        F.count_if(F.col("claim_status") == F.lit("pending")).alias("_pending"),
+    )
+    gid = {name: _grouping_id(cols) for name, cols in _DAY_SETS.items()}
+
+    def of(kind: str, value, present: str | None = None):
+        cond = F.col("_gid") == F.lit(gid[kind])
+        if present:
+            cond = cond & F.col(present).isNotNull()
+        return F.when(cond, value)
+
+    def top(kind: str, code: str):
+        return F.min(of(kind, F.struct((-F.col("_n")).alias("n"), F.col(code).alias("v")), code)).getField("v")
+
+    daily = sets.groupBy("service_date").agg(
+        F.max(of("day", F.col("_n"))).cast("int").alias("total_claims"),
+        F.max(of("day", F.col("_amount"))).alias("total_amount"),
+        F.max(of("day", F.col("_valid"))).alias("_valid_amounts"),
+        F.max(of("day", F.col("_approved"))).cast("int").alias("approved_claims"),
+        F.max(of("day", F.col("_pending"))).cast("int").alias("pending_claims"),
+        F.count(of("member", F.lit(1), "member_id")).cast("int").alias("unique_members"),
+        F.count(of("provider", F.lit(1), "provider_id")).cast("int").alias("unique_providers"),
+        top("diagnosis", "diagnosis_code").alias("top_diagnosis_code"),
+        top("procedure", "procedure_code").alias("top_procedure_code"),
     )
-    top_dx = most_frequent(dated, "service_date", "diagnosis_code", "top_diagnosis_code")
-    top_px = most_frequent(dated, "service_date", "procedure_code", "top_procedure_code")
-    joined = totals.join(top_dx, "service_date", "left").join(top_px, "service_date", "left")
-    return joined.select(
+    return daily.select(
         F.col("service_date").alias("summary_date"),
         "total_claims",
         "total_amount",

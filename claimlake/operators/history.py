@@ -107,3 +107,33 @@ def claims_point_in_time(claims: DataFrame, members_history: DataFrame, network_
         F.col("_h_plan_type").alias("member_plan_type"),
         F.col("_h_network_status").alias("provider_network_status"),
     )
+
+
+def extend_member_history(history: DataFrame, new_feed_rows: DataFrame) -> DataFrame:
+    """History after member feed rows that landed later than everything in ``history``.
+
+    Each affected member's current version is carried in as the first row of
+    its new sequence: an unchanged row extends it, a changed one closes it
+    and opens the next version number. Closed versions and members without
+    new rows are kept as they are.
+    """
+    ties = list(MEMBER_ATTRIBUTES) + ["source_file"]
+    raw_ties = [f"_raw_{c}" for c in ties]
+    fresh = type_feed(
+        new_feed_rows.select(MEMBERS.key, "landed_at", *MEMBER_ATTRIBUTES, "source_file",
+                             *[F.col(c).alias(f"_raw_{c}") for c in ties]),
+        MEMBERS,
+    ).select(MEMBERS.key, "landed_at", *MEMBER_ATTRIBUTES, *raw_ties, F.lit(None).cast("int").alias("_base"))
+    affected = fresh.select(MEMBERS.key).distinct()
+    seed = history.where(F.col("is_current")).join(affected, MEMBERS.key, "left_semi").select(
+        MEMBERS.key, F.col("valid_from").alias("landed_at"), *MEMBER_ATTRIBUTES,
+        *[F.lit(None).cast("string").alias(c) for c in raw_ties], F.col("version").alias("_base"))
+    combined = seed.unionByName(fresh)
+    redone = versions(combined, MEMBERS.key, MEMBER_ATTRIBUTES, raw_ties)
+    base = combined.groupBy(MEMBERS.key).agg(F.max("_base").alias("_base"))
+    renumbered = redone.join(base, MEMBERS.key, "left").select(
+        MEMBERS.key, (F.col("version") + F.coalesce(F.col("_base"), F.lit(1)) - 1).cast("int").alias("version"),
+        *MEMBER_ATTRIBUTES, "valid_from", "valid_to", "is_current")
+    untouched = history.join(affected, MEMBERS.key, "left_anti")
+    closed = history.where(~F.col("is_current")).join(affected, MEMBERS.key, "left_semi")
+    return untouched.unionByName(closed).unionByName(renumbered)

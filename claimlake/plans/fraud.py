@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.operators import fraud
 from claimlake.plans import inputs
 from claimlake.plans.defaults import DEFAULT_AS_OF
 from claimlake.sources.feeds import read_table
-from claimlake.sources.warehouse import cut_lineage, shared_folder
+from claimlake.sources.warehouse import Warehouse, cut_lineage, shared_folder
 
 
 def _fit(spark: SparkSession, folder: str, as_of):
@@ -26,7 +27,18 @@ def fraud_model_train(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
         "model_version", "model_path", "train_claims", "train_positives", "holdout_claims", "holdout_auc")
 
 
+SCORES_TABLE = "claim_fraud_scores"
+
+
 def fraud_scoring(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Fraud risk score of every fact claim, from a model trained on non-holdout audits."""
+    """Fraud risk score of every fact claim, from a model trained on non-holdout audits.
+
+    The model is saved under its version and the scores are written to a
+    table, which is returned as stored.
+    """
     features, model, _, _ = _fit(spark, folder, as_of)
-    return model.score(features)
+    wh = Warehouse.create(spark)
+    wh.declare(SCORES_TABLE, "claim_id STRING, fraud_score DOUBLE, model_version STRING")
+    scores = model.score(features).withColumn("model_version", F.lit(model.version))
+    wh.replace_all(SCORES_TABLE, scores)
+    return wh.table(SCORES_TABLE).select("claim_id", "fraud_score")

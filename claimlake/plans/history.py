@@ -9,11 +9,38 @@ from claimlake.operators import history
 from claimlake.operators.staging import stage_feed
 from claimlake.plans.defaults import DEFAULT_AS_OF
 from claimlake.sources.feeds import read_feed
-
-
-def member_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type 2 history of member attributes."""
-    return history.member_history(read_feed(spark, folder, MEMBERS))
+from claimlake.sources.warehouse import Warehouse, cut_lineage
+
+HISTORY_TABLE = "member_history"
+HISTORY_COLUMNS = (
+    "member_id STRING, version INT, first_name STRING, last_name STRING, date_of_birth DATE, gender STRING, "
+    "address STRING, city STRING, state STRING, zip_code STRING, phone STRING, email STRING, plan_type STRING, "
+    "enrollment_date DATE, status STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, is_current BOOLEAN"
+)
+DEFAULT_HISTORY_CUTOFF = "2026-01-01 00:00:00"
+
+
+def apply_member_changes(wh: Warehouse, new_feed_rows: DataFrame) -> None:
+    """Close changed members' current versions and add the new ones in the stored history."""
+    extended = history.extend_member_history(wh.table(HISTORY_TABLE), new_feed_rows)
+    wh.replace_all(HISTORY_TABLE, cut_lineage(extended))
+
+
+def member_dimension_history(spark: SparkSession, folder: str, cutoff=DEFAULT_HISTORY_CUTOFF) -> DataFrame:
+    """Type 2 history of member attributes, stored and then extended with later changes.
+
+    The history of rows landed up to ``cutoff`` is written first; the rows
+    landed after it then close and open versions in the stored table.
+    """
+    from pyspark.sql import functions as F
+
+    raw = read_feed(spark, folder, MEMBERS)
+    limit = F.lit(str(cutoff)).cast("timestamp_ntz")
+    wh = Warehouse.create(spark)
+    wh.declare(HISTORY_TABLE, HISTORY_COLUMNS)
+    wh.replace_all(HISTORY_TABLE, history.member_history(raw.where(F.col("landed_at") <= limit)))
+    apply_member_changes(wh, raw.where(F.col("landed_at") > limit))
+    return wh.table(HISTORY_TABLE)
 
 
 def provider_network_history(spark: SparkSession, folder: str) -> DataFrame:

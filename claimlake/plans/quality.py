@@ -82,19 +82,28 @@ def orphan_sample(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, n: int
     return quality.orphan_sample(*staged(spark, folder, as_of), n=n)
 
 
+def _quarantined(spark: SparkSession, table: str, rejects: DataFrame) -> DataFrame:
+    from claimlake.plans.loads import quarantine
+    from claimlake.sources.warehouse import Warehouse
+
+    wh = Warehouse.create(spark)
+    quarantine(wh, table, rejects)
+    return wh.table(table).select(*rejects.columns)
+
+
 def claim_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw claim lines that fail validation, with reasons."""
-    return quality.claim_rejects(read_feed(spark, folder, CLAIMS))
+    """Raw claim lines that fail validation, with reasons, written to a quarantine table."""
+    return _quarantined(spark, "quarantine_claims", quality.claim_rejects(read_feed(spark, folder, CLAIMS)))
 
 
 def member_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw member lines that fail validation, with reasons."""
-    return quality.member_rejects(read_feed(spark, folder, MEMBERS))
+    """Raw member lines that fail validation, with reasons, written to a quarantine table."""
+    return _quarantined(spark, "quarantine_members", quality.member_rejects(read_feed(spark, folder, MEMBERS)))
 
 
 def provider_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw provider lines that fail validation, with reasons."""
-    return quality.provider_rejects(read_feed(spark, folder, PROVIDERS))
+    """Raw provider lines that fail validation, with reasons, written to a quarantine table."""
+    return _quarantined(spark, "quarantine_providers", quality.provider_rejects(read_feed(spark, folder, PROVIDERS)))
 
 
 def domain_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,27 +92,72 @@ def publish_curated(wh: Warehouse, claims: DataFrame, members: DataFrame, provid
     wh.replace_all("curated_claims_summary", marts.claims_summary(fact, as_of))
 
 
+PROFILES_TABLE = "load_profiles"
+PROFILE_COLUMNS = (
+    "stage STRING, table_name STRING, column_name STRING, record_count BIGINT, column_count INT, "
+    "key_column STRING, distinct_keys BIGINT, duplicate_rows BIGINT, missing_count BIGINT, missing_pct DOUBLE, "
+    "load_timestamp TIMESTAMP_NTZ"
+)
+
+
+def record_profiles(wh: Warehouse, stage: str, tables: dict[str, DataFrame], as_of) -> DataFrame:
+    """Profile tables (one aggregation each), store the rows and return them as stored."""
+    from claimlake.functions import as_of_timestamp
+
+    if PROFILES_TABLE not in wh.tables:
+        wh.declare(PROFILES_TABLE, PROFILE_COLUMNS)
+    rows = profile_tables(tables).select(F.lit(stage).alias("stage"), "*", as_of_timestamp(as_of).alias("load_timestamp"))
+    kept = wh.table(PROFILES_TABLE).where(F.col("stage") != stage)
+    wh.replace_all(PROFILES_TABLE, cut_lineage(kept.unionByName(rows)))
+    return wh.table(PROFILES_TABLE).where(F.col("stage") == stage)
+
+
+def gates_from_profile(profile: DataFrame, claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
+    """The seventeen gate rows; emptiness and required columns come from the stored profile.
+
+    Only the foreign-key check reads data again: the two key columns of the
+    claims and the key columns of the parents.
+    """
+    required = []
+    for layout in (CLAIMS, MEMBERS, PROVIDERS):
+        required += [(layout.table, c) for c in layout.required]
+    req = F.struct(F.col("table_name"), F.col("column_name"))
+    wanted = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in required])
+    not_empty = profile.groupBy("table_name").agg(F.max("record_count").alias("_n")).select(
+        "table_name", F.lit("not_empty").alias("check_name"), F.lit("rows").alias("subject"),
+        F.when(F.col("_n") > 0, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("violations"))
+    missing = profile.where(F.array_contains(wanted, req)).select(
+        "table_name", F.lit("required").alias("check_name"), F.col("column_name").alias("subject"),
+        F.col("missing_count").alias("violations"))
+    fk = quality.foreign_key_report(claims.select("patient_id", "provider_id"), members, providers)
+    parts = not_empty.unionByName(missing).select(
+        "table_name", "check_name", "subject", "violations", (F.col("violations") == 0).alias("passed"))
+    return parts.unionByName(fk)
+
+
 def curated_load(wh: Warehouse, as_of) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Gate the stored staging tables and publish the curated tables only when every gate passes.
 
+    The staging tables are profiled once and stored in load_profiles; the
+    gates reuse the profile and run completely before any curated write.
     Returns the gate report, the staging profile and, after publication, the
-    curated profile. All gates are evaluated before any write; only the
-    report's seventeen rows come back to the driver.
+    curated profile. Only the seventeen report rows come back to the driver.
     """
     spark = wh.spark
     claims, members, providers = (stored_staging(wh, f) for f in (CLAIMS, MEMBERS, PROVIDERS))
-    staging_profile = profile_tables({CLAIMS.table: claims, MEMBERS.table: members, PROVIDERS.table: providers})
-    report = gate_report(claims, members, providers)
+    staging_profile = record_profiles(
+        wh, "staging", {CLAIMS.table: claims, MEMBERS.table: members, PROVIDERS.table: providers}, as_of)
+    report = gates_from_profile(staging_profile, claims, members, providers)
     rows = report.collect()
     report = spark.createDataFrame(rows, report.schema)
     if not all(r.passed for r in rows):
         return report, staging_profile, None
     publish_curated(wh, claims, members, providers, as_of)
-    curated_profile = profile_tables({
+    curated_profile = record_profiles(wh, "curated", {
         "curated_claims_fact": stored(wh, "curated_claims_fact", marts.FACT_COLUMNS),
         "curated_dim_members": stored(wh, "curated_dim_members", marts.MEMBER_DIM_COLUMNS),
         "curated_dim_providers": stored(wh, "curated_dim_providers", marts.PROVIDER_DIM_COLUMNS),
-    })
+    }, as_of)
     return report, staging_profile, curated_profile
 
 

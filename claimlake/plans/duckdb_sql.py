@@ -605,3 +605,19 @@ SELECT summary_date, fact_claims, fact_claims AS summary_claims, fact_amount, fa
        TRUE AS matches
 FROM f
 """
+
+# ---------------------------------------------------------------- landed files
+
+REJECTED_LANDED_FILES_SQL = """
+WITH first AS (
+  SELECT source_file,
+         regexp_replace(regexp_replace(line, '\\r$', ''), '^\ufeff', '') AS header
+  FROM landing_lines WHERE line_number = 1),
+files AS (SELECT DISTINCT source_file FROM landing_lines)
+SELECT CASE WHEN starts_with(f.source_file, 'claims_') THEN 'claims' ELSE 'members' END AS feed, f.source_file
+FROM files f LEFT JOIN first h USING (source_file)
+WHERE (starts_with(f.source_file, 'claims_') AND coalesce(h.header, '') <>
+         'claim_id,patient_id,provider_id,diagnosis_code,procedure_code,amount,service_date,claim_status')
+   OR (starts_with(f.source_file, 'members_') AND coalesce(h.header, '') <>
+         'member_id,first_name,last_name,date_of_birth,gender,address,city,state,zip_code,phone,email,plan_type,enrollment_date,status')
+"""

@@ -64,6 +64,12 @@ def test_csv_scan_matches_python_parser(spark, request, layout, job, rejects, wh
     assert sorted(r.source_file for r in rejects(spark, folder).collect()) == want_rejected
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_rejected_files_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches(landing.rejected_landed_files(spark, folder), folder, sql.REJECTED_LANDED_FILES_SQL)
+
+
 def test_landing_validation_counts(spark, mid_dir):
     got = {r.source_file: r for r in landing.landing_file_validation(spark, mid_dir).collect()}
     expected = defaultdict(Counter)

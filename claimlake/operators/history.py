@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimlake.layouts import MEMBERS
 from claimlake.operators.joins import sized_side
 from claimlake.operators.staging import type_feed
+from claimlake.sources.warehouse import cut_lineage
 
 MEMBER_ATTRIBUTES = tuple(c for c in MEMBERS.columns if c != MEMBERS.key)
 
@@ -27,24 +28,58 @@ def versions(
     NULLs last). A row opens a new version when its attributes differ from the
     previous row's, NULLs comparing equal. Each version keeps its attributes,
     ``valid_from`` (first row's time), ``valid_to`` (next version's start) and
-    ``is_current``. Work is bounded per key: the windows are partitioned by key.
+    ``is_current``.
+
+    A key's rows are never gathered in one task: the rows are range
+    partitioned on (key, order), so a hot key spans several segments; runs
+    are found inside each segment, and a small table of segment ends
+    stitches neighbouring segments of a key and offsets the version numbers.
+    ``valid_to`` comes from a join on (key, version + 1).
     """
     order = [F.col(time_column).asc()] + [F.col(c).asc_nulls_last() for c in tie_columns]
-    by_row = Window.partitionBy(key).orderBy(*order)
-    attrs = F.struct(*[F.col(c) for c in attributes])
-    marked = rows.select(key, time_column, *tie_columns, *[c for c in attributes if c not in tie_columns]).withColumn(
-        "_attrs", attrs
+    ordinal = F.struct(F.col(time_column).alias("_t"), *[
+        F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"_o{i}") for i, c in enumerate(tie_columns)
+    ])
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = list(dict.fromkeys([key, time_column, *tie_columns, *attributes]))
+    # Segment numbers depend on the sampled range bounds, so they are fixed
+    # once, in a reliable checkpoint, before the two branches that use them.
+    ranged = cut_lineage(rows.select(*cols).repartitionByRange(parts, F.col(key).asc_nulls_last(), *order).withColumns({
+        "_seg": F.spark_partition_id(),
+        "_attrs": F.struct(*[F.col(c) for c in attributes]),
+    })).withColumn("_ord", ordinal)
+    in_seg = Window.partitionBy(key, "_seg").orderBy(*order)
+    marked = ranged.withColumn("_pos", F.row_number().over(in_seg)).withColumn(
+        "_inner_new", (F.col("_pos") > 1) & ~F.lag("_attrs").over(in_seg).eqNullSafe(F.col("_attrs")))
+    ends = marked.groupBy(key, "_seg").agg(
+        F.min(F.struct("_ord", "_attrs")).getField("_attrs").alias("_first"),
+        F.max(F.struct("_ord", "_attrs")).getField("_attrs").alias("_last"),
+        F.count_if("_inner_new").alias("_inner"),
+    )
+    by_seg = Window.partitionBy(key).orderBy("_seg")
+    stitched = ends.withColumn(
+        "_first_new", ~F.lag("_last").over(by_seg).eqNullSafe(F.col("_first"))
     ).withColumn(
-        "_new", F.coalesce(~F.lag("_attrs").over(by_row).eqNullSafe(F.col("_attrs")), F.lit(True)).cast("int")
-    ).withColumn("version", F.sum("_new").over(by_row.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    per_version = marked.groupBy(key, "version").agg(
-        F.min(time_column).alias("valid_from"), F.first("_attrs", ignorenulls=True).alias("_attrs")
+        "_offset", F.coalesce(F.sum(F.col("_inner") + F.col("_first_new").cast("long")).over(
+            by_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select(key, "_seg", "_first_new", "_offset")
+    flagged = marked.join(stitched, [key, "_seg"]).withColumn(
+        "_new", F.when(F.col("_pos") == 1, F.col("_first_new")).otherwise(F.col("_inner_new")).cast("long"))
+    numbered = flagged.withColumn(
+        "version", (F.col("_offset") + F.sum("_new").over(in_seg.rowsBetween(Window.unboundedPreceding, 0))).cast("int"))
+    per_version = numbered.groupBy(key, "version").agg(
+        F.min(time_column).alias("valid_from"), F.first("_attrs", ignorenulls=True).alias("_attrs"))
+    following = per_version.select(
+        F.col(key).alias("_next_key"), (F.col("version") - 1).alias("_prev_version"), F.col("valid_from").alias("valid_to"))
+    dated = per_version.join(
+        following,
+        (per_version[key] == following["_next_key"]) & (per_version["version"] == following["_prev_version"]),
+        "left",
+    )
+    return dated.select(
+        key, "version", *[F.col(f"_attrs.{c}").alias(c) for c in attributes], "valid_from", "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
-    by_version = Window.partitionBy(key).orderBy("version")
-    return per_version.select(
-        key, "version", *[F.col(f"_attrs.{c}").alias(c) for c in attributes], "valid_from",
-        F.lead("valid_from").over(by_version).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def member_history(member_feed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 from collections import Counter, defaultdict
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from claimlake.layouts import CLAIMS, MEMBERS
@@ -226,3 +227,59 @@ def test_audit_sample_sizes_and_repeatability(spark, mid_dir):
     assert len({r.claim_id for r in first}) == len(first)
     for provider, n in rows:
         assert per.get(provider, 0) == math.ceil(0.01 * n)
+
+
+def test_stratified_sample_is_the_k_smallest_hashes(spark):
+    # Strata made up for the test: one large, one of a single item, and sizes around bucket edges.
+    from claimlake.operators.sampling import stratified_sample
+
+    items = [("big", f"c{i}") for i in range(5000)] + [("one", "x")] + [("mid", f"m{i}") for i in range(37)]
+    rows = spark.createDataFrame(items, "s string, item string")
+    for fraction in (0.01, 0.3, 1.0):
+        got = stratified_sample(rows, "s", "item", fraction, 5).collect()
+        hashed = spark.createDataFrame(items, "s string, item string").select(
+            "s", "item", F.xxhash64(F.lit(5), F.col("item")).bitwiseAND(F.lit((1 << 53) - 1)).alias("h")).collect()
+        want = set()
+        by = defaultdict(list)
+        for r in hashed:
+            by[r.s].append((r.h, r.item))
+        for s, lst in by.items():
+            k = math.ceil(fraction * len(lst))
+            want |= {(s, it) for _, it in sorted(lst)[:k]}
+        assert {(r.s, r.item) for r in got} == want
+        assert len(got) == len(want)
+
+
+def test_versions_of_a_hot_key_span_segments(spark):
+    # Rows made up for the test: one key with most rows and frequent changes, plus small keys.
+    import random
+
+    from claimlake.operators.history import versions
+
+    rnd = random.Random(3)
+    rows = [("hot", i, rnd.choice(["a", "b", None])) for i in range(3000)]
+    rows += [(f"k{j}", i, rnd.choice(["a", "b"])) for j in range(40) for i in range(5)]
+    df = spark.createDataFrame(rows, "key string, t long, attr string").withColumn(
+        "t", F.timestamp_seconds("t").cast("timestamp_ntz"))
+    got = {(r.key, r.version): (r.attr, r.valid_from, r.valid_to) for r in versions(df, "key", ["attr"], ["attr"], "t").collect()}
+    want = {}
+    by_key = defaultdict(list)
+    for k, t, a in rows:
+        by_key[k].append((t, a))
+    for k, seq in by_key.items():
+        seq.sort(key=lambda x: (x[0], x[1] is None, x[1] or ""))
+        starts = []
+        for i, (t, a) in enumerate(seq):
+            if i == 0 or a != seq[i - 1][1]:
+                starts.append((t, a))
+        for v, (t, a) in enumerate(starts, 1):
+            nxt = starts[v][0] if v < len(starts) else None
+            want[(k, v)] = (a, t, nxt)
+    import datetime as dt
+
+    def stamp(seconds):
+        return None if seconds is None else dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
+
+    assert len(got) == len(want)
+    for kv, (a, t, nxt) in want.items():
+        assert got[kv] == (a, stamp(t), stamp(nxt)), kv

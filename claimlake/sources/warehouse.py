@@ -114,6 +114,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]):
     return cond
 
 
+def _partition_filter(columns: Sequence[str], values) -> F.Column:
+    """Rows whose partition values are among ``values`` (a superset when several columns)."""
+    cond = None
+    for i, c in enumerate(columns):
+        seen = {row[i] for row in values}
+        known = [v for v in seen if v is not None]
+        term = F.col(c).isin(known) if known else F.lit(False)
+        if None in seen:
+            term = term | F.col(c).isNull()
+        cond = term if cond is None else cond & term
+    return cond
+
+
 class Warehouse:
     """One database of warehouse tables at a known location."""
 
@@ -205,13 +218,15 @@ class Warehouse:
         fresh = df.join(stored, df[key].eqNullSafe(stored["_stored"]), "left_anti")
         self.append(table, fresh)
 
-    def upsert(self, table: str, df: DataFrame, key: str) -> None:
+    def upsert(self, table: str, df: DataFrame, key: str, old_partitions: DataFrame | None = None) -> None:
         """Replace stored rows by key (NULL as one value) and insert new keys.
 
         Only partitions holding an old version or a new row are rewritten: the
         new contents of those partitions are the stored rows without the
         incoming keys plus the incoming rows, checkpointed before the overwrite
-        because they are read from the table being replaced.
+        because they are read from the table being replaced. Callers that know
+        where old versions may sit pass ``old_partitions`` (rows of partition
+        values) and spare the scan of the table's keys.
         """
         parts = list(self.partitions(table))
         incoming = cut_lineage(df.select(*self.columns(table)))
@@ -221,9 +236,16 @@ class Warehouse:
             kept = stored.join(keys, stored[key].eqNullSafe(keys["_key"]), "left_anti")
             self.replace_all(table, cut_lineage(kept.unionByName(incoming)))
             return
-        old = stored.join(keys, stored[key].eqNullSafe(keys["_key"]), "left_semi").select(*parts)
+        if old_partitions is None:
+            old = stored.join(keys, stored[key].eqNullSafe(keys["_key"]), "left_semi").select(*parts)
+        else:
+            old = old_partitions.select(*parts)
         touched = old.unionByName(incoming.select(*parts)).distinct()
-        in_touched = stored.join(touched, _null_safe_on(stored, touched, parts), "left_semi")
+        # One row per touched partition: bounded by the table's partition
+        # count, and turned into a filter that prunes partitions statically.
+        values = touched.collect()
+        pruned = stored.where(_partition_filter(parts, values)) if values else stored.limit(0)
+        in_touched = pruned.join(touched, _null_safe_on(pruned, touched, parts), "left_semi")
         kept = in_touched.join(keys, in_touched[key].eqNullSafe(keys["_key"]), "left_anti")
         self.replace_partitions(table, cut_lineage(kept.unionByName(incoming)))
 

@@ -10,8 +10,6 @@ are ever ranked, however large the stratum.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +71,3 @@ def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 7) -> Data
         "claim_id", "provider_id", "claim_amount"
     )
 
-
-def expected_sample_size(n: int, fraction: float) -> int:
-    return math.ceil(fraction * n)

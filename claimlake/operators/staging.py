@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimlake.functions import as_of_date, feed_amount, feed_date
 from claimlake.layouts import CLAIMS, MEMBERS, PROVIDERS, FeedLayout
@@ -60,11 +59,3 @@ def stage_members(raw: DataFrame, as_of) -> DataFrame:
 def stage_providers(raw: DataFrame, as_of) -> DataFrame:
     return stage_feed(raw, PROVIDERS, as_of)
 
-
-def typed_feed_rows(raw: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Every raw row, typed as in staging but not deduplicated."""
-    return type_feed(raw, layout)
-
-
-def empty_key_flag(layout: FeedLayout) -> F.Column:
-    return F.col(layout.key).isNull()

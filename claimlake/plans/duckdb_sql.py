@@ -7,6 +7,9 @@ steps are composed as common table expressions.
 
 from __future__ import annotations
 
+from claimlake.layouts import CLAIMS, FEEDS, MEMBERS, PROVIDERS
+from claimlake.operators.marts import FACT_COLUMNS, MEMBER_DIM_COLUMNS, PROVIDER_DIM_COLUMNS
+
 AS_OF_DATE = "DATE '2026-07-01'"
 AS_OF_TS = "TIMESTAMP '2026-07-01 00:00:00'"
 
@@ -152,8 +155,6 @@ FROM totals t LEFT JOIN top_dx d USING (service_date) LEFT JOIN top_px p USING (
 
 # ---------------------------------------------------------------- quality
 
-from claimlake.layouts import CLAIMS, FEEDS, MEMBERS, PROVIDERS  # noqa: E402
-from claimlake.operators.marts import FACT_COLUMNS, MEMBER_DIM_COLUMNS, PROVIDER_DIM_COLUMNS  # noqa: E402
 
 _STAGED_NAMES = ((CLAIMS.table, CLAIMS), (MEMBERS.table, MEMBERS), (PROVIDERS.table, PROVIDERS))
 

@@ -61,20 +61,6 @@ def staging_load(wh: Warehouse, raw: DataFrame, layout: FeedLayout, as_of, mode:
     return stored_staging(wh, layout)
 
 
-def gate_report(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
-    """All seventeen checks of the curated load: not empty, foreign keys, required columns."""
-    tables = {CLAIMS.table: claims, MEMBERS.table: members, PROVIDERS.table: providers}
-    return (
-        quality.not_empty_report(tables)
-        .unionByName(quality.foreign_key_report(claims, members, providers))
-        .unionByName(quality.required_report({
-            CLAIMS.table: (claims, CLAIMS.required),
-            MEMBERS.table: (members, MEMBERS.required),
-            PROVIDERS.table: (providers, PROVIDERS.required),
-        }))
-    )
-
-
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [quality.table_profile(df, name) for name, df in tables.items()]
     out = parts[0]

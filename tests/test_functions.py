@@ -76,3 +76,31 @@ def test_null_child_keys_are_orphans(spark):
     child = spark.createDataFrame([("a",), ("b",), (None,), (None,)], "k string")
     parent = spark.createDataFrame([("a",), (None,)], "p string")
     assert keys_absent(child, parent, "k", "p").count() == 3
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_keys = st.sampled_from(["a", "b", "", None])
+_texts = st.sampled_from(["x", "y", "Y", " x", "", None])
+_times = st.integers(min_value=0, max_value=3)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(_keys, _texts, _texts, _times), min_size=1, max_size=25))
+def test_dedup_matches_brute_force(spark, rows):
+    # Rows generated for the test: few keys and values, so ties are common.
+    df = spark.createDataFrame(rows, "k string, a string, b string, t long").withColumn(
+        "t", F.timestamp_seconds("t").cast("timestamp_ntz"))
+    got = sorted(((r.k, r.a, r.b) for r in latest_per_key(df, "k", ["a", "b"], ["k", "a", "b"], "t").collect()),
+                 key=repr)
+
+    def text_order(v):
+        return (v is None, (v or "").encode())
+
+    best = {}
+    for k, a, b, t in rows:
+        rank = (-t, text_order(a), text_order(b))
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, (k, a, b))
+    assert got == sorted((v for _, v in best.values()), key=repr)

@@ -87,8 +87,10 @@ def _clean_feeds(spark):
     ], "provider_id string, npi string, provider_name string, specialty string, provider_type string, "
        "address string, city string, state string, zip_code string, phone string, email string, "
        "network_status string, credential_date string, source_file string, landed_at string")
-    cast = lambda df: df.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
-    return cast(claims), cast(members), cast(providers)
+    def stamped(df):
+        return df.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+
+    return stamped(claims), stamped(members), stamped(providers)
 
 
 def test_curated_load_publishes_only_when_gates_pass(spark, odd_dir):
@@ -166,3 +168,18 @@ def test_reconciliation_flags_disagreement(spark):
     assert not got["2026-01-02"].matches
     assert not got["2026-01-03"].matches and got["2026-01-03"].summary_claims == 0
     assert got["2026-01-03"].fact_amount is None and got["2026-01-04"].fact_claims == 0
+
+
+def test_curated_rerun_changes_nothing(spark):
+    claims, members, providers = _clean_feeds(spark)
+    wh = Warehouse.create(spark)
+    for raw, layout in ((claims, CLAIMS), (members, MEMBERS), (providers, PROVIDERS)):
+        loads.staging_load(wh, raw, layout, "2026-02-01")
+    loads.curated_load(wh, "2026-02-01")
+    tables = ("curated_claims_fact", "curated_dim_members", "curated_dim_providers", "curated_claims_summary")
+    first = {t: _rows(wh.table(t)) for t in tables}
+    for raw, layout in ((claims, CLAIMS), (members, MEMBERS), (providers, PROVIDERS)):
+        loads.staging_load(wh, raw, layout, "2026-02-01")
+    loads.curated_load(wh, "2026-02-01")
+    assert {t: _rows(wh.table(t)) for t in tables} == first
+    wh.drop()

@@ -142,7 +142,10 @@ def orphan_sample(
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, columns, key distinctness (NULL as a value) and missing values."""
+    """One row per column: rows, columns, key distinctness (NULL as a value) and missing values.
+
+    ``column_position`` (0-based) keeps the table's column order for sorting.
+    """
     key = df.columns[0]
     aggs = [
         F.count(F.lit(1)).alias("_rows"),
@@ -159,6 +162,7 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     return long.select(
         F.lit(table_name).alias("table_name"),
         F.col("_c.column_name").alias("column_name"),
+        F.col("_c.pos").alias("column_position"),
         F.col("_rows").alias("record_count"),
         F.lit(len(df.columns)).cast("int").alias("column_count"),
         F.lit(key).alias("key_column"),
@@ -212,6 +216,7 @@ def missing_counts(raw: DataFrame, table_name: str) -> DataFrame:
     return long.select(
         F.lit(table_name).alias("table_name"),
         F.col("_c.column_name").alias("column_name"),
+        F.col("_c.pos").alias("column_position"),
         F.col("_rows").alias("record_count"),
         F.col("_c.missing_count").alias("missing_count"),
         F.col("_c.empty_count").alias("empty_count"),

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions import as_of_date
+from claimlake.functions import as_of_date, as_of_timestamp
 from claimlake.layouts import CLAIMS, MEMBERS, PROVIDERS, FeedLayout
 from claimlake.operators import marts, quality
 from claimlake.operators.monitoring import load_watermark, summary_reconciliation
@@ -62,11 +62,13 @@ def staging_load(wh: Warehouse, raw: DataFrame, layout: FeedLayout, as_of, mode:
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [quality.table_profile(df, name) for name, df in tables.items()]
+    """Profiles of several tables, in table order then column order."""
+    parts = [quality.table_profile(df, name).withColumn("_table_position", F.lit(i))
+             for i, (name, df) in enumerate(tables.items())]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("_table_position", "column_position").drop("_table_position", "column_position")
 
 
 def publish_curated(wh: Warehouse, claims: DataFrame, members: DataFrame, providers: DataFrame, as_of) -> None:
@@ -88,8 +90,6 @@ PROFILE_COLUMNS = (
 
 def record_profiles(wh: Warehouse, stage: str, tables: dict[str, DataFrame], as_of) -> DataFrame:
     """Profile tables (one aggregation each), store the rows and return them as stored."""
-    from claimlake.functions import as_of_timestamp
-
     if PROFILES_TABLE not in wh.tables:
         wh.declare(PROFILES_TABLE, PROFILE_COLUMNS)
     rows = profile_tables(tables).select(F.lit(stage).alias("stage"), "*", as_of_timestamp(as_of).alias("load_timestamp"))

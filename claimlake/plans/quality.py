@@ -9,7 +9,9 @@ from claimlake.operators import quality
 from claimlake.operators.marts import claims_fact, member_dimension, provider_dimension
 from claimlake.plans.defaults import DEFAULT_AS_OF
 from claimlake.plans.inputs import staged
+from claimlake.plans.loads import profile_tables, quarantine
 from claimlake.sources.feeds import read_feed
+from claimlake.sources.warehouse import Warehouse
 
 
 def _union(parts):
@@ -54,7 +56,7 @@ def table_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
         "curated_dim_members": member_dimension(members, as_of),
         "curated_dim_providers": provider_dimension(providers, as_of),
     }
-    return _union([quality.table_profile(df, name) for name, df in tables.items()])
+    return profile_tables(tables)
 
 
 def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +85,6 @@ def orphan_sample(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, n: int
 
 
 def _quarantined(spark: SparkSession, table: str, rejects: DataFrame) -> DataFrame:
-    from claimlake.plans.loads import quarantine
-    from claimlake.sources.warehouse import Warehouse
-
     wh = Warehouse.create(spark)
     quarantine(wh, table, rejects)
     return wh.table(table).select(*rejects.columns)

@@ -65,8 +65,10 @@ def versions(
     ).select(key, "_seg", "_first_new", "_offset")
     flagged = marked.join(stitched, [key, "_seg"]).withColumn(
         "_new", F.when(F.col("_pos") == 1, F.col("_first_new")).otherwise(F.col("_inner_new")).cast("long"))
-    numbered = flagged.withColumn(
-        "version", (F.col("_offset") + F.sum("_new").over(in_seg.rowsBetween(Window.unboundedPreceding, 0))).cast("int"))
+    # Rows that tie on the order keep the order of _pos, so the running count
+    # follows exactly the rows whose change flags were computed.
+    by_pos = Window.partitionBy(key, "_seg").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = flagged.withColumn("version", (F.col("_offset") + F.sum("_new").over(by_pos)).cast("int"))
     per_version = numbered.groupBy(key, "version").agg(
         F.min(time_column).alias("valid_from"), F.first("_attrs", ignorenulls=True).alias("_attrs"))
     following = per_version.select(

@@ -135,17 +135,6 @@ def provider_dimension(providers: DataFrame, as_of) -> DataFrame:
     )
 
 
-def most_frequent(df: DataFrame, group: str, value: str, alias: str) -> DataFrame:
-    """Per group, the most frequent non-NULL value; ties go to the smallest text.
-
-    Counting is a two-level aggregation with partial aggregation at both
-    levels, so a hot group never lands whole in one task.
-    """
-    counts = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).groupBy(group, value).count()
-    best = counts.groupBy(group).agg(F.min(F.struct((-F.col("count")).alias("_n"), F.col(value).alias("_v"))).alias("_top"))
-    return best.select(group, F.col("_top._v").alias(alias))
-
-
 # Grouping sets of the daily summary, in grouping-id order of the columns
 # (service_date, diagnosis_code, procedure_code, member_id, provider_id).
 _DAY_SETS = {

@@ -216,7 +216,6 @@ def missing_counts(raw: DataFrame, table_name: str) -> DataFrame:
     return long.select(
         F.lit(table_name).alias("table_name"),
         F.col("_c.column_name").alias("column_name"),
-        F.col("_c.pos").alias("column_position"),
         F.col("_rows").alias("record_count"),
         F.col("_c.missing_count").alias("missing_count"),
         F.col("_c.empty_count").alias("empty_count"),

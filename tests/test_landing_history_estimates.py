@@ -259,6 +259,7 @@ def test_versions_of_a_hot_key_span_segments(spark):
     rnd = random.Random(3)
     rows = [("hot", i, rnd.choice(["a", "b", None])) for i in range(3000)]
     rows += [(f"k{j}", i, rnd.choice(["a", "b"])) for j in range(40) for i in range(5)]
+    rows += rows[::7]  # exact re-sends: equal rows tie on the whole order
     df = spark.createDataFrame(rows, "key string, t long, attr string").withColumn(
         "t", F.timestamp_seconds("t").cast("timestamp_ntz"))
     got = {(r.key, r.version): (r.attr, r.valid_from, r.valid_to) for r in versions(df, "key", ["attr"], ["attr"], "t").collect()}

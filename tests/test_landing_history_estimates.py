@@ -35,7 +35,7 @@ def _brute_parse(folder, layout):
     for f, lines in files.items():
         first = lines.get(1, "")
         first = first[:-1] if first.endswith("\r") else first
-        first = first[1:] if first.startswith("﻿") else first
+        first = first[1:] if first.startswith("\ufeff") else first
         if first != header:
             rejected.append(f)
             continue
@@ -103,7 +103,7 @@ def test_split_handles_quotes_and_padding(spark):
 
     header = ",".join(CLAIMS.columns)
     lines = [
-        ("claims_x.csv", 1, "﻿" + header + "\r"),
+        ("claims_x.csv", 1, "\ufeff" + header + "\r"),
         ("claims_x.csv", 2, 'C1,"P, 1","say ""hi""",,"",10.5,2025-01-02,approved\r'),
         ("claims_x.csv", 3, "C2,P2"),
         ("claims_x.csv", 4, "C3,a,b,c,d,e,f,g,EXTRA"),

@@ -25,7 +25,7 @@ def _landing_rows(folder):
 
 
 def _brute_parse(folder, layout):
-    """Reference parse of landed lines with Python's csv module, one line at a time."""
+    """Plain parse of landed lines with Python's csv module, one line at a time."""
     files = defaultdict(dict)
     for f, n, line in _landing_rows(folder):
         if f.startswith(layout.landing_prefix):

@@ -68,7 +68,7 @@ def test_append_adds_only_new_keys(spark, small_dir):
 
 
 def _clean_feeds(spark):
-    # Small feeds made up for the test: every reference resolves and nothing is missing.
+    # Small feeds made up for the test: every foreign key resolves and nothing is missing.
     ts = "2026-01-05 10:00:00"
     claims = spark.createDataFrame([
         ("C1", "M1", "P1", "A1", "99213", "10.50", "2026-01-02", "approved", "c.csv", ts),

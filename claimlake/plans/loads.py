@@ -21,6 +21,7 @@ from claimlake.operators.monitoring import load_watermark, summary_reconciliatio
 from claimlake.operators.staging import stage_feed
 from claimlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_JOB
 from claimlake.sources.feeds import read_feed, read_table
+from claimlake.sources.landing import read_csv_feed
 from claimlake.sources.warehouse import Warehouse, cut_lineage
 
 CURATED_TABLES = ("curated_claims_fact", "curated_dim_members", "curated_dim_providers", "curated_claims_summary")
@@ -234,6 +235,13 @@ def providers_staging_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     return staging_load(Warehouse.create(spark), read_feed(spark, folder, PROVIDERS), PROVIDERS, as_of, mode)
 
 
+def staging_load_from_csv(
+    wh: Warehouse, spark: SparkSession, path: str, layout: FeedLayout, as_of, mode: str = "full"
+) -> DataFrame:
+    """Load a folder of the feed's CSV files (strict header) into its staging table."""
+    return staging_load(wh, read_csv_feed(spark, path, layout), layout, as_of, mode)
+
+
 def staging_freshness(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest load date and row count of stg_claims after a claims load."""
     stg = claims_staging_load(spark, folder, as_of)

@@ -256,3 +256,24 @@ def duplicate_billing(claims: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("claim_id")).alias("claim_ids"),
     )
     return agg.where(F.col("claim_count") >= 2)
+
+
+def aging_band(days) -> F.Column:
+    """Days since service in bands: 'future', '0-30', '31-60', '61-90', '91+'; NULL stays NULL."""
+    d = F.col(days) if isinstance(days, str) else days
+    return (
+        F.when(d.isNull(), F.lit(None).cast("string")).when(d < 0, "future")
+        .when(d <= 30, "0-30").when(d <= 60, "31-60").when(d <= 90, "61-90").otherwise("91+")
+    )
+
+
+def pending_claims_aging(fact: DataFrame) -> DataFrame:
+    """Claims still pending, by provider specialty and days since service, with money and oldest date."""
+    pending = fact.where(_status_is("pending") & F.col("days_to_process").isNotNull())
+    return pending.withColumn("aging_band", aging_band("days_to_process")).groupBy(
+        "provider_specialty", "aging_band"
+    ).agg(
+        F.count(F.lit(1)).alias("claim_count"),
+        money_sum("claim_amount").alias("total_amount"),
+        F.min("service_date").alias("oldest_service_date"),
+    )

@@ -89,3 +89,8 @@ def duplicate_billing(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     """Distinct claims billing the same member, provider, procedure and day."""
     claims, _, _ = inputs.staged(spark, folder, as_of)
     return analytics.duplicate_billing(claims)
+
+
+def pending_claims_aging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pending claims by specialty and days since service: the backlog a claims team works down."""
+    return analytics.pending_claims_aging(inputs.fact(spark, folder, as_of))

@@ -622,3 +622,11 @@ WHERE (starts_with(f.source_file, 'claims_') AND coalesce(h.header, '') <>
    OR (starts_with(f.source_file, 'members_') AND coalesce(h.header, '') <>
          'member_id,first_name,last_name,date_of_birth,gender,address,city,state,zip_code,phone,email,plan_type,enrollment_date,status')
 """
+
+PENDING_CLAIMS_AGING_SQL = _FACT_CTES + f"""
+SELECT provider_specialty,
+       CASE WHEN days_to_process < 0 THEN 'future' WHEN days_to_process <= 30 THEN '0-30'
+            WHEN days_to_process <= 60 THEN '31-60' WHEN days_to_process <= 90 THEN '61-90' ELSE '91+' END AS aging_band,
+       count(*) AS claim_count, {_msum()} AS total_amount, min(service_date) AS oldest_service_date
+FROM fact WHERE claim_status = 'pending' AND days_to_process IS NOT NULL GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ CASES = [
     (analytics.claim_resubmissions, sql.CLAIM_RESUBMISSIONS_SQL),
     (analytics.late_claims, sql.LATE_CLAIMS_SQL),
     (analytics.duplicate_billing, sql.DUPLICATE_BILLING_SQL),
+    (analytics.pending_claims_aging, sql.PENDING_CLAIMS_AGING_SQL),
 ]
 
 

@@ -106,6 +106,23 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+# During a partitioned write, adaptive execution may merge the rebalance
+# shuffle only down to partitions of this size. Large inputs are still cut at
+# the advisory partition size; small ones keep several writer tasks instead of
+# one task writing every partition folder alone.
+WRITE_MIN_PARTITION_SIZE = "256k"
+
+
+@contextmanager
+def _write_settings(spark: SparkSession, overwrite_mode: str, partitioned: bool):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", overwrite_mode):
+        if not partitioned:
+            yield
+            return
+        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
+            yield
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]):
     cond = None
     for c in columns:
@@ -182,14 +199,14 @@ class Warehouse:
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace every row of ``table`` with ``df``."""
-        # The mode is read from the writing DataFrame's session, which differs
-        # from the warehouse's inside a streaming micro-batch.
-        with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "static"):
+        # The settings are read from the writing DataFrame's session, which
+        # differs from the warehouse's inside a streaming micro-batch.
+        with _write_settings(df.sparkSession, "static", bool(self.partitions(table))):
             self._shaped(table, df).write.insertInto(self.name(table), overwrite=True)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows for; others stay untouched."""
-        with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with _write_settings(df.sparkSession, "dynamic", bool(self.partitions(table))):
             self._shaped(table, df).write.insertInto(self.name(table), overwrite=True)
 
     def replace_partition(self, table: str, spec: dict[str, object], df: DataFrame) -> None:
@@ -210,7 +227,8 @@ class Warehouse:
             session.catalog.dropTempView(view)
 
     def append(self, table: str, df: DataFrame) -> None:
-        self._shaped(table, df).write.insertInto(self.name(table))
+        with _write_settings(df.sparkSession, "static", bool(self.partitions(table))):
+            self._shaped(table, df).write.insertInto(self.name(table))
 
     def append_new_keys(self, table: str, df: DataFrame, key: str) -> None:
         """Add rows whose key (NULL as one value) is not stored yet; stored rows stay."""

@@ -262,11 +262,23 @@ class Warehouse:
         # One row per touched partition: bounded by the table's partition
         # count, and turned into a filter that prunes partitions statically.
         values = touched.collect()
-        pruned = stored.where(_partition_filter(parts, values)) if values else stored.limit(0)
+        pruned = self.partitions_holding(table, values)
         in_touched = pruned.join(touched, _null_safe_on(pruned, touched, parts), "left_semi")
         kept = in_touched.join(keys, in_touched[key].eqNullSafe(keys["_key"]), "left_anti")
         self.replace_partitions(table, cut_lineage(kept.unionByName(incoming)))
 
+    def partitions_holding(self, table: str, values) -> DataFrame:
+        """Stored rows of the partitions whose values are listed, read with partition pruning.
+
+        ``values`` are rows of partition values in the table's partition
+        column order; with several columns the filter may admit a few more
+        partitions (each column is matched on its own).
+        """
+        stored = self.table(table)
+        if not values:
+            return stored.limit(0)
+        return stored.where(_partition_filter(list(self.partitions(table)), values))
+
     def drop(self) -> None:
         """Drop the database this warehouse created, with its tables."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")

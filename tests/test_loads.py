@@ -183,3 +183,19 @@ def test_curated_rerun_changes_nothing(spark):
     loads.curated_load(wh, "2026-02-01")
     assert {t: _rows(wh.table(t)) for t in tables} == first
     wh.drop()
+
+
+def test_merge_reads_only_touched_partitions(spark):
+    # Fact rows made up for the test: three service months.
+    wh = Warehouse.create(spark)
+    rows = [(f"C{i}", 2025, m) for i, m in enumerate([1, 1, 2, 3, 3, 3])]
+    fact = spark.createDataFrame(rows, "claim_id string, service_year int, service_month int")
+    for c in marts.FACT_COLUMNS:
+        if c not in fact.columns:
+            fact = fact.withColumn(c, F.lit(None))
+    wh.replace_all("curated_claims_fact", fact.select(*[F.col(c) for c in marts.FACT_COLUMNS]))
+    held = wh.partitions_holding("curated_claims_fact", [(2025, 3)])
+    assert held.count() == 3
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "service_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    wh.drop()

@@ -110,7 +110,7 @@ def session_setting(spark: SparkSession, key: str, value: str):
 # shuffle only down to partitions of this size. Large inputs are still cut at
 # the advisory partition size; small ones keep several writer tasks instead of
 # one task writing every partition folder alone.
-WRITE_MIN_PARTITION_SIZE = "256k"
+WRITE_MIN_PARTITION_SIZE = "16k"
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake.layouts import CLAIMS
 from claimlake.operators import marts, quality
@@ -54,3 +55,17 @@ def test_summary_reads_fact_once(spark, small_dir):
     plan = _plan(marts.claims_summary(inputs.fact(spark, small_dir), "2026-07-01"))
     assert plan.count("claim_feed.parquet") == 1
     assert curated is not None
+
+
+def test_partitioned_writes_rebalance_on_partition_columns(spark):
+    from claimlake.sources.warehouse import Warehouse
+
+    wh = Warehouse.create(spark)
+    rows = spark.createDataFrame([("C1", 2025, 1)], "claim_id string, service_year int, service_month int")
+    for c in marts.FACT_COLUMNS:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None))
+    shaped = wh._shaped("curated_claims_fact", rows.select(*marts.FACT_COLUMNS))
+    logical = shaped._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in logical and "service_year" in logical
+    wh.drop()

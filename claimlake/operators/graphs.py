@@ -13,33 +13,29 @@ from pyspark.sql import functions as F
 from claimlake.sources.warehouse import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of an undirected edge list (src, dst).
 
-    The component is the smallest vertex id in binary text order. Each round
-    propagates the smallest label from neighbours, then jumps every label to
-    its own label (pointer jumping), which shortens long chains quickly.
-    Hub vertices are handled by partial aggregation and skew-aware joins.
+    The component is the smallest vertex id (texts in binary order). Each
+    round takes the smallest label among neighbours, then jumps every label to
+    its own label (pointer jumping), which shortens long chains quickly; it
+    ends when a round changes nothing. A round's labels are checkpointed with
+    a mark of what changed, so the test reads them and computes nothing again.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adj = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = adj.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = cut_lineage(labels)
-    for round_no in range(1, max_rounds + 1):
-        offered = adj.join(labels, adj["dst"] == labels["vertex"]).select(
-            F.col("src").alias("vertex"), "label")
-        merged = offered.unionByName(labels).groupBy("vertex").agg(F.min("label").alias("label"))
-        jump = merged.alias("a").join(merged.alias("b"), F.col("a.label") == F.col("b.vertex"), "left").select(
-            F.col("a.vertex").alias("vertex"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        if round_no % checkpoint_every == 0:
-            jump = cut_lineage(jump)
-        changed = jump.alias("n").join(labels.alias("o"), "vertex").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
+    labels = cut_lineage(adj.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("_near")).select(
+        "vertex", F.least("vertex", "_near").alias("label"), F.lit(True).alias("moved")))
+    while not labels.where("moved").isEmpty():
+        now = labels.select("vertex", "label")
+        # Only labels that moved in the last round have anything new to offer.
+        offered = adj.join(labels.where("moved"), adj["dst"] == labels["vertex"]).select(
+            F.col("src").alias("vertex"), "label", F.lit(None).cast(now.schema["label"].dataType).alias("old"))
+        merged = offered.unionByName(now.withColumn("old", F.col("label"))).groupBy("vertex").agg(
+            F.min("label").alias("label"), F.max("old").alias("old"))
+        target = now.select(F.col("vertex").alias("_v"), F.col("label").alias("_jump"))
+        labels = cut_lineage(merged.join(target, F.col("label") == F.col("_v"), "left").select(
+            "vertex", F.least("label", "_jump").alias("label"), (F.least("label", "_jump") != F.col("old")).alias("moved")))
     return labels.select("vertex", F.col("label").alias("component"))
 
 

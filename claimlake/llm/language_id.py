@@ -117,7 +117,8 @@ def train(
         share = F.when(F.col("lang") == name, F.lit(min(1.0, documents_per_language / n))).otherwise(share)
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     counted = chosen.select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long")
-    words = cut_lineage(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = cut_lineage(counted.repartition(partitions, "word").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     size = lattice(tokenizer_dir).size
     weights = np.repeat(starting_weights(size)[:, None], len(languages), axis=1)
     for _ in range(rounds):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import fingerprints, language_id, mixing, packing, private_data, simhash
+from claimlake.llm import fingerprints, language_id, lm_scoring, mixing, neighbours, packing, private_data, repeats, simhash
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -75,3 +75,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for k in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out from training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out(7)).alias("training"))
+    scored = lm_scoring.score_documents(docs, "training", tokenizers(tokenizer_dir))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeats.repeated_bytes(read_table(spark, folder, "documents")).drop("spans")

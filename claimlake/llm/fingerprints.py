@@ -21,8 +21,6 @@ SHINGLE = 5
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
 CHANCE = 1 / 16  # that two unrelated digits agree
-ODD = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) | 1 for i in range(64)], np.uint64)
-ORDINALS = np.arange(BINS, dtype=np.uint64) * ODD[1]
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -32,6 +30,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+# Odd multipliers with no simple relation to each other, one for each place in a shingle.
+ODD = _mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+ORDINALS = np.arange(BINS, dtype=np.uint64) * ODD[1]
 # Row t leads each bin to the bin it asks at its t-th attempt.
 PROBES = (_mixed(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
 

@@ -34,6 +34,7 @@ SMOOTHING = 0.1
 REMEMBERED = 300_000
 COUNT_BITS = 12  # of a posting; the other 19 number the document in its block
 BLOCK_DOCUMENTS = 1 << 19
+NO_ID = -(1 << 63)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -69,6 +70,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A posting is a document's number in the block and a count of up to 4095.
     The end, which every document has once, also lists the documents' ids.
+    Both lists are packed as bytes, which pass between processes whole.
     """
     partition = TaskContext.get().partitionId()
     blocks = 0
@@ -82,13 +84,13 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, posting = np.concatenate(words), np.concatenate(postings)
         order = np.argsort(word, kind="stable")
         offsets = np.searchsorted(word[order], np.arange(len(numbers) + 1))
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(posting[order], pa.int32()))
-        end = numbers[END]
+        lists = pa.Array.from_buffers(pa.binary(), len(numbers), [
+            None, pa.py_buffer((offsets * 4).astype("<i4")), pa.py_buffer(posting[order].astype("<i4"))])
         named = [None] * len(numbers)
-        named[end] = ids
+        named[numbers[END]] = np.array([NO_ID if i is None else i for i in ids], "<i8").tobytes()
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(numbers), (partition << 32) + blocks)), pa.array(numbers.keys(), pa.binary()),
-             lists, pa.array(named, pa.list_(pa.int64()))],
+             lists, pa.array(named, pa.binary())],
             ["block", "word", "postings", "ids"])
 
     for batch in batches:
@@ -116,12 +118,13 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the values of a block's words by document; whole blocks come to one task."""
     sums: dict[int, np.ndarray] = {}
-    ids: dict[int, list[int | None]] = {}
+    ids: dict[int, np.ndarray] = {}
     for batch in batches:
         block = batch.column(0).to_numpy()
         lists = batch.column(1)
-        sizes = np.diff(lists.offsets.to_numpy())
-        posting = lists.flatten().to_numpy()
+        offsets = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset : lists.offset + len(lists) + 1]
+        sizes = np.diff(offsets) // 4
+        posting = np.frombuffer(lists.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view("<i4")
         document, n = posting >> COUNT_BITS, posting & ((1 << COUNT_BITS) - 1)
         row = np.repeat(np.arange(len(sizes)), sizes)
         values = [batch.column(i).to_numpy(zero_copy_only=False).astype(np.float64)[row] * n for i in (3, 4, 5)]
@@ -135,10 +138,10 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total[:, :length] += new
             sums[b] = total
         for i in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)):
-            ids[int(block[i])] = batch.column(2)[int(i)].as_py()
+            ids[int(block[i])] = np.frombuffer(batch.column(2)[int(i)].as_py(), "<i8")
     for b, (tokens, known, base, score) in sums.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[int(b)], pa.int64()), pa.array(tokens.astype(np.int64)), pa.array(known.round().astype(np.int64)),
+            [pa.array(ids[int(b)], mask=ids[int(b)] == NO_ID), pa.array(tokens.astype(np.int64)), pa.array(known.round().astype(np.int64)),
              pa.array(base), pa.array(score)],
             ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
@@ -210,7 +213,7 @@ def score_documents(docs: DataFrame, training: str, tokenizer_dir: str) -> DataF
     values = counts.mapInPandas(marginal, "word binary, n long, score double").select(
         "word", known.cast("int").alias("known"), base.alias("base"), "score")
     listed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _postings, "block long, word binary, postings array<int>, ids array<long>")
+        _postings, "block long, word binary, postings binary, ids binary")
     valued = listed.join(values, "word").select("block", "postings", "ids", "known", "base", "score")
     scored = valued.repartition("block").mapInArrow(
         _documents, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import fingerprints, language_id, lm_scoring, mixing, neighbours, packing, private_data, repeats, simhash
+from claimlake.llm import fingerprints, language_id, lm_scoring, mixing, neighbours, packing, passages, private_data, repeats, simhash
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -93,3 +93,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return repeats.repeated_bytes(read_table(spark, folder, "documents")).drop("spans")
+
+
+def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another, exactly or nearly."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))

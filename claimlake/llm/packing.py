@@ -23,7 +23,8 @@ from claimlake.sources.warehouse import cut_lineage
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_BYTES = 96 << 20
+CACHED_BYTES = 256 << 20
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 RANK_BITS = 48
 BLOCKS = 1024
 
@@ -53,14 +54,27 @@ class ChunkTokens:
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[at : at + 256]]
             if self.held > CACHED_BYTES:
                 self.known, self.held = {}, 0
-            unseen = list(set().union(*split).difference(self.known))
-            for part, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4").tobytes()
-                self.known[part] = ids
-                self.held += len(part) + len(ids) + 180
+            self._learn(set().union(*split).difference(self.known))
             for parts in split:
                 yield b"".join(map(self.known.__getitem__, parts))
 
+    def _learn(self, parts: set[str]) -> None:
+        """Tokenize parts that are not known yet; a word and the marks after it are tokenized apart, as the tokenizer does."""
+        composed = {}
+        for part in parts:
+            stem = part.rstrip(MARKS)
+            if stem.isalpha() and stem.isascii():
+                composed[part] = stem.lower(), part[len(stem) :]
+        simple = list(parts.difference(composed).union(*composed.values()).difference(self.known))
+        for part, found in zip(simple, self.tokenizer.encode_batch_fast(simple, add_special_tokens=False)):
+            self._remember(part, np.array(found.ids, "<u4").tobytes())
+        for part, (stem, marks) in composed.items():
+            self._remember(part, self.known[stem] + self.known[marks])
+
+    def _remember(self, part: str, ids: bytes) -> None:
+        self.known[part] = ids
+        self.held += len(part) + len(ids) + 180
+
 
 @lru_cache(maxsize=1)
 def _tokens(path: str) -> ChunkTokens:

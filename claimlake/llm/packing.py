@@ -63,8 +63,8 @@ class ChunkTokens:
         composed = {}
         for part in parts:
             stem = part.rstrip(MARKS)
-            if stem.isalpha() and stem.isascii():
-                composed[part] = stem.lower(), part[len(stem) :]
+            if stem.isalpha():
+                composed[part] = stem.lower() if stem.isascii() else stem, part[len(stem) :]
         simple = list(parts.difference(composed).union(*composed.values()).difference(self.known))
         for part, found in zip(simple, self.tokenizer.encode_batch_fast(simple, add_special_tokens=False)):
             self._remember(part, np.array(found.ids, "<u4").tobytes())

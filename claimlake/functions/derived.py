@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed exactly as a decimal so that totals do not depend on row order.
-MONEY_SUM_TYPE = "decimal(38,6)"
+# Money is summed exactly as a decimal so that totals do not depend on row order;
+# the sum of such decimals has ten digits of headroom.
+MONEY_TYPE = "decimal(28,6)"
 
 
 def _col(c: str | Column) -> Column:
@@ -66,9 +67,16 @@ def is_valid_amount(c: str | Column) -> Column:
 
 
 def money_sum(c: str | Column) -> Column:
-    """Exact sum of valid amounts as DOUBLE; NULL when there is none."""
+    """Sum of valid amounts as DOUBLE; NULL when there is none.
+
+    Whole millionths are summed exactly. What an amount has beyond them, or
+    all of one too large for the decimal, is summed as a double.
+    """
     amount = _col(c)
-    return F.sum(F.when(is_valid_amount(amount), amount).try_cast(MONEY_SUM_TYPE)).cast("double")
+    valid = F.when(is_valid_amount(amount), amount)
+    exact = valid.try_cast(MONEY_TYPE)
+    rest = valid - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def money_mean(c: str | Column) -> Column:

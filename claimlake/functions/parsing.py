@@ -12,10 +12,10 @@ from pyspark.sql.types import DataType, TimestampType
 
 # A date is y-M-d with a four-digit year and one- or two-digit month and day,
 # optionally followed by 'T' or a blank and a time of day.
-DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[T ](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?\z"
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-AMOUNT_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+AMOUNT_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

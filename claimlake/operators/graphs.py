@@ -7,6 +7,8 @@ check, and lineage is cut with reliable checkpoints every few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def member_identity_clusters(members: DataFrame) -> DataFrame:
 
 
 def provider_rank(
-    claims: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 300, check_every: int = 5
+    claims: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, check_every: int = 5
 ) -> DataFrame:
     """Weighted PageRank of providers linked by shared patients, without building provider pairs.
 
@@ -77,6 +79,8 @@ def provider_rank(
     s(q)/W(q) over m's other providers. So each round aggregates the
     patient-provider incidence twice (per patient, then per provider) and the
     work stays linear in the incidence, even for patients seen by many providers.
+    Rounds go on until no score moves by more than ``tolerance`` of itself,
+    which a damping below 1 brings about.
     """
     inc = claims.where(F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull()).select(
         "patient_id", "provider_id").distinct()
@@ -89,7 +93,7 @@ def provider_rank(
         return nodes.select("provider_id", F.lit(0.0).alias("rank_score"))
     base = (1.0 - damping) / n
     scores = nodes.select("provider_id", F.lit(1.0 / n).alias("s"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         share = scores.join(nodes, "provider_id").select("provider_id", (F.col("s") / F.col("_w")).alias("_c"), "_np")
         per_m = shared.join(share.select("provider_id", "_c"), "provider_id").groupBy("patient_id").agg(
             F.sum("_c").alias("_sm"))
@@ -99,10 +103,10 @@ def provider_rank(
         if round_no % check_every:
             scores = new
             continue
-        new = cut_lineage(new)
-        delta = new.alias("a").join(scores.alias("b"), "provider_id").agg(
-            F.max(F.abs(F.col("a.s") - F.col("b.s")) / F.col("b.s")).alias("d")).first().d
-        scores = new
-        if delta is not None and delta < tolerance:
+        # Old and new scores share one checkpoint, so the test computes no round again.
+        both = cut_lineage(new.join(scores.withColumnRenamed("s", "_old"), "provider_id"))
+        delta = both.agg(F.max(F.abs(F.col("s") - F.col("_old")) / F.col("_old")).alias("d")).first().d
+        scores = both.select("provider_id", "s")
+        if delta is None or delta < tolerance:
             break
     return scores.select("provider_id", F.col("s").alias("rank_score"))

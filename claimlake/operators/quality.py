@@ -177,8 +177,10 @@ def percent(part: str | Column, whole: str | Column) -> Column:
     """100 * part / whole rounded half up to two decimals; NULL when whole is 0."""
     p = F.col(part) if isinstance(part, str) else part
     w = F.col(whole) if isinstance(whole, str) else whole
-    exact = p.cast("decimal(38,6)") * F.lit(100) / F.when(w != 0, w)
-    return F.round(exact, 2).cast("double")
+    # In whole hundredths: twice the share plus one half, divided without a remainder.
+    doubled = p * 20000 + w
+    parts = F.when(w != 0, w * 2)
+    return ((doubled - doubled % parts) / parts / 100).cast("double")
 
 
 def key_uniqueness(raw: DataFrame, layout: FeedLayout) -> DataFrame:
@@ -265,7 +267,7 @@ def member_rejects(raw: DataFrame) -> DataFrame:
 def provider_rejects(raw: DataFrame) -> DataFrame:
     """Raw provider lines failing a rule, with their reasons in rule order."""
     return _rejects(raw, [
-        ("bad_npi", F.col("npi").isNull() | ~F.col("npi").rlike(r"^[0-9]{10}$")),
+        ("bad_npi", F.col("npi").isNull() | ~F.col("npi").rlike(r"^[0-9]{10}\z")),
         ("missing_provider_name", text_is_blank("provider_name")),
         ("missing_specialty", text_is_blank("specialty")),
         ("bad_network_status", _outside("network_status", NETWORK_STATUSES)),
@@ -276,9 +278,9 @@ def provider_rejects(raw: DataFrame) -> DataFrame:
 # Documented domains per feed and column: a list of exact values or a pattern.
 DOMAINS = {
     CLAIMS.feed: {"claim_status": CLAIM_STATUSES},
-    MEMBERS.feed: {"gender": GENDERS, "zip_code": r"^[0-9]{5}$", "plan_type": PLAN_TYPES,
+    MEMBERS.feed: {"gender": GENDERS, "zip_code": r"^[0-9]{5}\z", "plan_type": PLAN_TYPES,
                    "status": MEMBER_STATUSES},
-    PROVIDERS.feed: {"npi": r"^[0-9]{10}$", "zip_code": r"^[0-9]{5}$", "network_status": NETWORK_STATUSES},
+    PROVIDERS.feed: {"npi": r"^[0-9]{10}\z", "zip_code": r"^[0-9]{5}\z", "network_status": NETWORK_STATUSES},
 }
 
 

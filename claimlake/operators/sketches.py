@@ -6,23 +6,26 @@ registers, Greenwald-Khanna summaries or plain counts), merged map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import feed_date, is_valid_amount
 
-# Relative standard deviation of the distinct-count sketch: three deviations
-# stay well inside a 5% error, and tiny counts come out exact.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: errors stay well inside
+# 5%, and small counts, which it keeps as a list, come out exact.
+DISTINCT_SKETCH_BITS = 14
 # Rank accuracy of the percentile summaries: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_daily_distinct_members(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct members per service day."""
+def approx_daily_distinct_members(fact: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct members per service day.
+
+    Ids are hashed first, because the sketch passes over empty text.
+    """
     return fact.where(F.col("service_date").isNotNull() & F.col("member_id").isNotNull()).groupBy(
         "service_date"
-    ).agg(F.approx_count_distinct("member_id", rsd).alias("approx_members"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("member_id"), F.lit(sketch_bits))).alias("approx_members"))
 
 
 def approx_amount_percentiles(fact: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -38,14 +41,11 @@ def approx_amount_percentiles(fact: DataFrame, accuracy: int = PERCENTILE_ACCURA
 def heavy_hitter_diagnoses(claims: DataFrame, share: float = 0.01) -> DataFrame:
     """Diagnosis codes with at least ``share`` of all claims, with their counts.
 
-    Codes are counted with a map-side-combined aggregation; the total is a
-    window over the small table of per-code counts (NULL code included).
+    Codes are counted with a map-side-combined aggregation; the total (NULL
+    codes included) is one number counted before.
     """
     counts = claims.groupBy("diagnosis_code").agg(F.count(F.lit(1)).alias("approx_count"))
-    with_total = counts.withColumn("_total", F.sum("approx_count").over(Window.partitionBy()))
-    return with_total.where(
-        F.col("diagnosis_code").isNotNull() & (F.col("approx_count") >= F.lit(share) * F.col("_total"))
-    ).select("diagnosis_code", "approx_count")
+    return counts.where(F.col("diagnosis_code").isNotNull() & (F.col("approx_count") >= share * claims.count()))
 
 
 def claim_lag_distribution(claim_feed: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

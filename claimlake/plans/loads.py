@@ -2,15 +2,14 @@
 
 Each load is safe to rerun: full loads replace, appends add new keys only,
 merges replace by key, and a failed gate or an empty load writes nothing.
-The ``(spark, folder)`` jobs at the bottom run a load into a fresh database in
-the shared folder and return what was stored.
+The ``(spark, folder)`` jobs at the bottom run a load into a given warehouse, or
+a fresh database in the shared folder, and return what was stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,22 +42,19 @@ def stored(wh: Warehouse, table: str, columns) -> DataFrame:
 def staging_load(wh: Warehouse, raw: DataFrame, layout: FeedLayout, as_of, mode: str = "full") -> DataFrame:
     """Type and deduplicate a feed, refuse an empty load, then write the staging table.
 
-    ``full`` replaces the table; ``append`` adds keys not stored yet. The
-    staged rows are persisted so that the emptiness check and the write share
-    one computation; a lost executor recomputes its blocks from lineage.
+    ``full`` replaces the table; ``append`` adds keys not stored yet. Keeping
+    the latest version of each key never empties a feed, so the raw feed tells
+    whether there is anything to load.
     """
     if mode not in ("full", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
-    staged = stage_feed(raw, layout, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if staged.isEmpty():
-            raise EmptyLoad(f"{layout.table}: the load has no rows; nothing was written")
-        if mode == "full":
-            wh.replace_all(layout.table, staged)
-        else:
-            wh.append_new_keys(layout.table, staged, layout.key)
-    finally:
-        staged.unpersist()
+    if raw.isEmpty():
+        raise EmptyLoad(f"{layout.table}: the load has no rows; nothing was written")
+    staged = stage_feed(raw, layout, as_of)
+    if mode == "full":
+        wh.replace_all(layout.table, staged)
+    else:
+        wh.append_new_keys(layout.table, staged, layout.key)
     return stored_staging(wh, layout)
 
 
@@ -213,26 +209,32 @@ def incremental_claims_load(wh: Warehouse, raw: DataFrame, as_of, job: str = DEF
 # ------------------------------------------------------------------ jobs
 
 
-def _full_staging(spark: SparkSession, folder: str, as_of) -> Warehouse:
-    wh = Warehouse.create(spark)
+def _full_staging(spark: SparkSession, folder: str, as_of, warehouse: Warehouse | None = None) -> Warehouse:
+    wh = warehouse or Warehouse.create(spark)
     for layout in (CLAIMS, MEMBERS, PROVIDERS):
         staging_load(wh, read_feed(spark, folder, layout), layout, as_of)
     return wh
 
 
-def claims_staging_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: str = "full") -> DataFrame:
+def claims_staging_load(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: str = "full", warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the claims feed into stg_claims and return the stored table."""
-    return staging_load(Warehouse.create(spark), read_feed(spark, folder, CLAIMS), CLAIMS, as_of, mode)
+    return staging_load(warehouse or Warehouse.create(spark), read_feed(spark, folder, CLAIMS), CLAIMS, as_of, mode)
 
 
-def members_staging_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: str = "full") -> DataFrame:
+def members_staging_load(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: str = "full", warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the members feed into stg_members and return the stored table."""
-    return staging_load(Warehouse.create(spark), read_feed(spark, folder, MEMBERS), MEMBERS, as_of, mode)
+    return staging_load(warehouse or Warehouse.create(spark), read_feed(spark, folder, MEMBERS), MEMBERS, as_of, mode)
 
 
-def providers_staging_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: str = "full") -> DataFrame:
+def providers_staging_load(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, mode: str = "full", warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the providers feed into stg_providers and return the stored table."""
-    return staging_load(Warehouse.create(spark), read_feed(spark, folder, PROVIDERS), PROVIDERS, as_of, mode)
+    return staging_load(warehouse or Warehouse.create(spark), read_feed(spark, folder, PROVIDERS), PROVIDERS, as_of, mode)
 
 
 def staging_load_from_csv(
@@ -248,22 +250,28 @@ def staging_freshness(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return stg.agg(F.max("load_date").alias("last_load"), F.count(F.lit(1)).alias("record_count"))
 
 
-def curated_load_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def curated_load_job(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stage all feeds, gate them and publish the curated tables when every gate passes."""
-    report, _, _ = curated_load(_full_staging(spark, folder, as_of), as_of)
+    report, _, _ = curated_load(_full_staging(spark, folder, as_of, warehouse), as_of)
     return report
 
 
-def load_report_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_report_job(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Row counts of every stored table after a full build without gates."""
-    wh = _full_staging(spark, folder, as_of)
+    wh = _full_staging(spark, folder, as_of, warehouse)
     publish_curated(wh, *(stored_staging(wh, f) for f in (CLAIMS, MEMBERS, PROVIDERS)), as_of)
     return load_report(wh)
 
 
-def partition_listing_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def partition_listing_job(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Service months stored in the claims fact after it is written."""
-    wh = Warehouse.create(spark)
+    wh = warehouse or Warehouse.create(spark)
     claims, members, providers = (stage_feed(read_feed(spark, folder, f), f, as_of) for f in (CLAIMS, MEMBERS, PROVIDERS))
     wh.replace_all("curated_claims_fact", marts.claims_fact(claims, members, providers, as_of))
     return partition_listing(wh)
@@ -289,13 +297,18 @@ def fact_claim_upsert(
 
 
 def fact_month_reload(
-    spark: SparkSession, folder: str, year: int = 2025, month: int = 6, as_of=DEFAULT_AS_OF
+    spark: SparkSession, folder: str, year: int = 2025, month: int = 6, as_of=DEFAULT_AS_OF,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Rebuild one service month of the stored fact and return that month as stored."""
-    wh = Warehouse.create(spark)
+    """Rebuild one service month of the stored fact and return that month as stored.
+
+    Other months of a given ``warehouse`` stay as they are; a new one is filled first.
+    """
+    wh = warehouse or Warehouse.create(spark)
     claims, members, providers = (stage_feed(read_feed(spark, folder, f), f, as_of) for f in (CLAIMS, MEMBERS, PROVIDERS))
     fact = marts.claims_fact(claims, members, providers, as_of)
-    wh.replace_all("curated_claims_fact", fact)
+    if warehouse is None:
+        wh.replace_all("curated_claims_fact", fact)
     reload_fact_month(wh, fact, year, month)
     return stored(wh, "curated_claims_fact", marts.FACT_COLUMNS).where(
         (F.col("service_year") == year) & (F.col("service_month") == month)
@@ -303,9 +316,15 @@ def fact_month_reload(
 
 
 def claims_incremental_load_job(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, job: str = DEFAULT_JOB
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, job: str = DEFAULT_JOB, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Catch stg_claims up to the job's watermark, then load the claims landed since."""
+    """Load the claims landed since the job's watermark into stg_claims and advance the watermark.
+
+    A given ``warehouse`` goes on from its own watermark; a new one takes the
+    watermark from ``folder`` and is first caught up to it.
+    """
+    if warehouse is not None:
+        return incremental_claims_load(warehouse, read_feed(spark, folder, CLAIMS), as_of, job)
     wh = Warehouse.create(spark)
     wh.replace_all("etl_metadata", read_table(spark, folder, "etl_metadata"))
     raw = read_feed(spark, folder, CLAIMS)
@@ -317,9 +336,11 @@ def claims_incremental_load_job(
     return incremental_claims_load(wh, raw, as_of, job)
 
 
-def summary_reconciliation_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def summary_reconciliation_job(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish fact and summary, then reconcile the stored summary with the stored fact by day."""
-    wh = _full_staging(spark, folder, as_of)
+    wh = _full_staging(spark, folder, as_of, warehouse)
     publish_curated(wh, *(stored_staging(wh, f) for f in (CLAIMS, MEMBERS, PROVIDERS)), as_of)
     return summary_reconciliation(
         stored(wh, "curated_claims_fact", marts.FACT_COLUMNS),
@@ -328,8 +349,8 @@ def summary_reconciliation_job(spark: SparkSession, folder: str, as_of=DEFAULT_A
 
 
 def quarantine(wh: Warehouse, table: str, rejects: DataFrame) -> None:
-    """Write rejected raw lines with their reasons to a quarantine table (created on first use)."""
+    """Replace a quarantine table (created on first use) with rejected raw lines and their reasons."""
     name = wh.name(table)
     if not wh.spark.catalog.tableExists(f"{wh.database}.{table}"):
         rejects.limit(0).write.format("parquet").saveAsTable(name)
-    rejects.select(*wh.table(table).columns).write.insertInto(name)
+    rejects.select(*wh.table(table).columns).write.insertInto(name, overwrite=True)

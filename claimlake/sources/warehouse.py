@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -265,7 +265,17 @@ class Warehouse:
         pruned = self.partitions_holding(table, values)
         in_touched = pruned.join(touched, _null_safe_on(pruned, touched, parts), "left_semi")
         kept = in_touched.join(keys, in_touched[key].eqNullSafe(keys["_key"]), "left_anti")
-        self.replace_partitions(table, cut_lineage(kept.unionByName(incoming)))
+        fresh = cut_lineage(kept.unionByName(incoming))
+        self.replace_partitions(table, fresh)
+        # Partitions whose rows have all moved away get no new ones and would keep the old.
+        filled = {tuple(r) for r in fresh.select(*parts).distinct().collect()}
+        self.drop_partitions(table, {tuple(r) for r in values} - filled)
+
+    def drop_partitions(self, table: str, values: Iterable[tuple]) -> None:
+        """Remove whole partitions, given their values in the table's partition column order."""
+        for row in values:
+            spec = ", ".join(f"{c} = {'NULL' if v is None else repr(str(v))}" for c, v in zip(self.partitions(table), row))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
 
     def partitions_holding(self, table: str, values) -> DataFrame:
         """Stored rows of the partitions whose values are listed, read with partition pruning.

@@ -26,7 +26,7 @@ DOCUMENTS_PER_LANGUAGE = 4000
 ROUNDS = 2
 SMOOTHING = 0.5
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def letter_words(text: str | None) -> list[str]:

@@ -23,7 +23,7 @@ from claimlake.sources.warehouse import cut_lineage
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_BYTES = 256 << 20
+CACHED_BYTES = 64 << 20
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 RANK_BITS = 48
 BLOCKS = 1024

@@ -279,7 +279,9 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     place. A null text stays null. All columns are kept.
     """
     model = train(docs.select(candidates(F.col(text)).alias("candidates")))
-    spans = F.array_sort(chosen_spans(candidates(F.col(text)), model))
+    # In columns of their own, candidates and spans are found once, however often they are read.
+    found = docs.withColumn("_candidates", candidates(F.col(text)))
+    spans = F.array_sort(chosen_spans(F.col("_candidates"), model))
     whole = F.col(text)
 
     def replace(done: Column, span: Column) -> Column:
@@ -290,4 +292,4 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(spans, start, replace, lambda done: F.concat(
         done["out"], F.substring(whole, done["at"] + 1, F.length(whole))))
-    return docs.withColumn(text, F.when(whole.isNotNull(), clean))
+    return found.withColumn(text, F.when(whole.isNotNull(), clean)).select(*docs.columns)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.lattice import lattice, starting_weights
+from claimlake.llm.worker_memory import forget_others
 from claimlake.sources.warehouse import cut_lineage
 
 UNDETERMINED = "und"
@@ -26,7 +27,7 @@ DOCUMENTS_PER_LANGUAGE = 4000
 ROUNDS = 2
 SMOOTHING = 0.5
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -77,6 +78,7 @@ class _Scorer:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, word, n) summed over a task's texts, given out whenever many words are held."""
+    forget_others()
     held: dict[str, Counter] = {}
 
     def given() -> Iterator[pa.RecordBatch]:

@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from claimlake.llm.worker_memory import remembered
+
 VOCABULARY = "word_bpe_49k.json"
 LONGEST_PIECE = 16
 LONGEST_WORD = 256
@@ -159,10 +160,9 @@ class Lattice:
         return used
 
 
-@lru_cache(maxsize=1)
 def lattice(tokenizer_dir: str) -> Lattice:
-    """The vocabulary's lattice, built once in each process."""
-    return Lattice(vocabulary_pieces(tokenizer_dir))
+    """The vocabulary's lattice, remembered by each process."""
+    return remembered(("lattice", tokenizer_dir), lambda: Lattice(vocabulary_pieces(tokenizer_dir)))
 
 
 def starting_weights(size: int) -> np.ndarray:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.llm.worker_memory import remembered
 from claimlake.sources.warehouse import cut_lineage
 
 CAPACITY = 4096
@@ -76,11 +76,6 @@ class ChunkTokens:
         self.held += len(part) + len(ids) + 180
 
 
-@lru_cache(maxsize=1)
-def _tokens(path: str) -> ChunkTokens:
-    return ChunkTokens(path)
-
-
 def token_pieces(
     docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
@@ -96,7 +91,7 @@ def token_pieces(
     step = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(path)
+        tokens = remembered(("tokens", path), lambda: ChunkTokens(path))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)

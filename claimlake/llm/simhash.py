@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.graphs import connected_components
+from claimlake.llm.worker_memory import forget_others
 from claimlake.sources.warehouse import cut_lineage
 
 SEED = 42
@@ -197,7 +198,12 @@ def simhash_groups(
     repeated; a null doc_id belongs to its component without naming it (the
     component is null if it has no other). Other columns are ignored.
     """
-    hashed = F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")
+
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        forget_others()
+        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+
     marked = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), hashed(F.col(text)).alias("fingerprint")))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     labels = connected_components(near_links(distinct.select("fingerprint"), max_bits))

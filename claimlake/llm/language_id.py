@@ -27,7 +27,7 @@ DOCUMENTS_PER_LANGUAGE = 4000
 ROUNDS = 2
 SMOOTHING = 0.5
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -56,8 +56,8 @@ class _Scorer:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         names, best = [], np.zeros(len(texts))
-        for at in range(0, len(texts), 1000):
-            split = [letter_words(t) for t in texts.iloc[at : at + 1000]]
+        for at in range(0, len(texts), 250):
+            split = [letter_words(t) for t in texts.iloc[at : at + 250]]
             if len(self.rows) > REMEMBERED:
                 self.forget()
             unseen = list(set().union(*split).difference(self.rows))

@@ -114,8 +114,8 @@ class Lattice:
         order = np.argsort(lengths, kind="stable")
         for length in np.unique(lengths):
             group = order[np.searchsorted(lengths[order], length) : np.searchsorted(lengths[order], length, "right")]
-            for at in range(0, group.size, 1 << 15):
-                part = group[at : at + (1 << 15)]
+            for at in range(0, group.size, 1 << 13):
+                part = group[at : at + (1 << 13)]
                 yield part, np.frombuffer(b"".join([words[i] for i in part]), np.uint8).reshape(part.size, length)
 
     @staticmethod

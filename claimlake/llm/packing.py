@@ -23,7 +23,7 @@ from claimlake.sources.warehouse import cut_lineage
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 96 << 20
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 RANK_BITS = 48
 BLOCKS = 1024
@@ -50,26 +50,31 @@ class ChunkTokens:
         self.tokenizer.encode_special_tokens = True
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 256):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[at : at + 256]]
+        for at in range(0, len(texts), 64):
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts[at : at + 64]]
             if self.held > CACHED_BYTES:
                 self.known, self.held = {}, 0
-            self._learn(set().union(*split).difference(self.known))
+            joined = self._learn(set().union(*split).difference(self.known))
             for parts in split:
-                yield b"".join(map(self.known.__getitem__, parts))
+                yield b"".join([self.known[p] if p in self.known else joined[p] for p in parts])
 
-    def _learn(self, parts: set[str]) -> None:
-        """Tokenize parts that are not known yet; a word and the marks after it are tokenized apart, as the tokenizer does."""
+    def _learn(self, parts: set[str]) -> dict[str, bytes]:
+        """Tokenize parts that are not known yet.
+
+        A word and the marks after it are tokenized and remembered apart, as
+        the tokenizer splits them; the returned ids of both are for now only.
+        """
         composed = {}
         for part in parts:
             stem = part.rstrip(MARKS)
-            if stem.isalpha():
+            if stem.isalpha() and (len(stem) < len(part) or stem != stem.lower()):
                 composed[part] = stem.lower() if stem.isascii() else stem, part[len(stem) :]
         simple = list(parts.difference(composed).union(*composed.values()).difference(self.known))
-        for part, found in zip(simple, self.tokenizer.encode_batch_fast(simple, add_special_tokens=False)):
-            self._remember(part, np.array(found.ids, "<u4").tobytes())
-        for part, (stem, marks) in composed.items():
-            self._remember(part, self.known[stem] + self.known[marks])
+        for at in range(0, len(simple), 1000):
+            some = simple[at : at + 1000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._remember(part, np.array(found.ids, "<u4").tobytes())
+        return {part: self.known[stem] + self.known[marks] for part, (stem, marks) in composed.items()}
 
     def _remember(self, part: str, ids: bytes) -> None:
         self.known[part] = ids
@@ -93,8 +98,8 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = remembered(("tokens", path), lambda: ChunkTokens(path))
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
                 rows: list[int] = []
                 starts: list[int] = []
                 ids: list[bytes] = []

@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions import is_valid_amount
@@ -83,36 +83,36 @@ def base_features(fact: DataFrame) -> DataFrame:
     )
 
 
-def provider_label_rates(train: DataFrame, prior: float) -> DataFrame:
-    """Smoothed fraud rate and label count per provider, from training claims only."""
-    return train.groupBy("provider_id").agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n")).select(
-        "provider_id",
-        ((F.col("_pos") + F.lit(RATE_SMOOTHING * prior)) / (F.col("_n") + F.lit(RATE_SMOOTHING))).alias(
-            "provider_fraud_rate"),
-        F.log1p(F.col("_n")).alias("provider_labelled_log"),
-    )
+def provider_label_counts(train: DataFrame) -> DataFrame:
+    """Fraud findings and labelled claims per provider, from training claims only."""
+    return train.groupBy("provider_id").agg(
+        F.sum("label").alias("provider_frauds"), F.count(F.lit(1)).alias("provider_labels"))
 
 
-def with_label_rates(features: DataFrame, rates: DataFrame, prior: float) -> DataFrame:
-    joined = features.join(sized_side(rates), "provider_id", "left")
-    return joined.withColumns({
-        "provider_fraud_rate": F.coalesce(F.col("provider_fraud_rate"), F.lit(prior)),
-        "provider_labelled_log": F.coalesce(F.col("provider_labelled_log"), F.lit(0.0)),
-    })
+def with_label_rates(features: DataFrame, counts: DataFrame, prior: float, own_label: str | None = None) -> DataFrame:
+    """Add each provider's smoothed fraud rate; a training claim's ``own_label`` is left out of its rate."""
+    frauds, labelled = F.col("provider_frauds"), F.col("provider_labels")
+    if own_label:
+        frauds, labelled = frauds - F.col(own_label), labelled - 1
+    frauds, labelled = F.coalesce(frauds, F.lit(0.0)), F.coalesce(labelled, F.lit(0))
+    return features.join(sized_side(counts), "provider_id", "left").withColumns({
+        "provider_fraud_rate": (frauds + RATE_SMOOTHING * prior) / (labelled + RATE_SMOOTHING),
+        "provider_labelled_log": F.log1p(labelled),
+    }).drop("provider_frauds", "provider_labels")
 
 
 class FraudModel:
-    """A fitted pipeline plus the provider label rates it was trained with."""
+    """A fitted pipeline plus the provider label counts it was trained with."""
 
-    def __init__(self, pipeline: PipelineModel, rates: DataFrame, prior: float, version: str):
+    def __init__(self, pipeline: PipelineModel, counts: DataFrame, prior: float, version: str):
         self.pipeline = pipeline
-        self.rates = rates
+        self.counts = counts
         self.prior = prior
         self.version = version
 
     def score(self, features: DataFrame) -> DataFrame:
         """claim_id and fraud_score in [0, 1] for every featured claim."""
-        ready = with_label_rates(features, self.rates, self.prior)
+        ready = with_label_rates(features, self.counts, self.prior)
         scored = self.pipeline.transform(ready)
         return scored.select("claim_id", vector_to_array("probability")[1].alias("fraud_score"))
 
@@ -120,9 +120,19 @@ class FraudModel:
         """Write the model under ``path``/``version``; returns the model folder."""
         target = f"{path.rstrip('/')}/{self.version}"
         self.pipeline.write().overwrite().save(f"{target}/pipeline")
-        self.rates.withColumn("prior", F.lit(self.prior)).write.mode("overwrite").parquet(f"{target}/provider_rates")
+        self.counts.write.mode("overwrite").parquet(f"{target}/provider_counts")
+        spark = self.counts.sparkSession
+        about = spark.range(1).select(F.lit(self.prior).alias("prior"), F.lit(self.version).alias("version"))
+        about.write.mode("overwrite").parquet(f"{target}/about")
         return target
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FraudModel:
+        """The model that ``save`` wrote to ``folder``."""
+        about = spark.read.parquet(f"{folder}/about").first()
+        counts = spark.read.parquet(f"{folder}/provider_counts")
+        return cls(PipelineModel.load(f"{folder}/pipeline"), counts, about.prior, about.version)
+
 
 def model_version(as_of) -> str:
     digest = hashlib.sha1(repr((FEATURES, sorted(MODEL_PARAMS.items()), RATE_SMOOTHING)).encode()).hexdigest()[:8]
@@ -136,12 +146,12 @@ def train(features: DataFrame, claim_labels: DataFrame, as_of) -> tuple[FraudMod
     holdout_rows = labelled.where(is_holdout(F.col("claim_id")))
     stats = train_rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     prior = float(stats.pos or 0.0) / max(int(stats.n or 0), 1)
-    rates = provider_label_rates(train_rows, prior)
+    counts = provider_label_counts(train_rows)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", **MODEL_PARAMS)
-    pipeline = Pipeline(stages=[assembler, gbt]).fit(with_label_rates(train_rows, rates, prior))
-    model = FraudModel(pipeline, rates, prior, model_version(as_of))
-    scored = pipeline.transform(with_label_rates(holdout_rows, rates, prior))
+    pipeline = Pipeline(stages=[assembler, gbt]).fit(with_label_rates(train_rows, counts, prior, "label"))
+    model = FraudModel(pipeline, counts, prior, model_version(as_of))
+    scored = pipeline.transform(with_label_rates(holdout_rows, counts, prior))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     report = {"train_claims": int(stats.n or 0), "train_positives": int(stats.pos or 0),
               "holdout_claims": holdout_rows.count(), "holdout_auc": float(auc)}

@@ -95,11 +95,16 @@ def required_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Da
     return _report(_union(parts))
 
 
-def enforce(report: DataFrame, context: str = "") -> DataFrame:
-    """Raise one GateFailure naming every failed check and its count; else return the report."""
+def enforce(report: DataFrame, context: str = "", orphans: DataFrame | None = None) -> DataFrame:
+    """Raise one GateFailure naming every failed check and its count; else return the report.
+
+    ``orphans`` is an ``orphan_sample``, read only on failure: its keys end the message.
+    """
     failed = report.where(~F.col("passed")).collect()
     if failed:
         lines = [f"{r.table_name}.{r.subject} {r.check_name}: {r.violations}" for r in failed]
+        if orphans is not None:
+            lines += [f"{r.relationship} absent: {r.orphan_key}" for r in orphans.collect()]
         prefix = f"{context}: " if context else ""
         raise GateFailure(prefix + "quality gate failed; " + "; ".join(lines))
     return report

@@ -13,7 +13,8 @@ from claimlake.sources.warehouse import Warehouse, cut_lineage, shared_folder
 
 
 def _fit(spark: SparkSession, folder: str, as_of):
-    features = cut_lineage(fraud.base_features(inputs.fact(spark, folder, as_of)))
+    # The fact is read for its statistics, their size checks and the features: run it once.
+    features = cut_lineage(fraud.base_features(cut_lineage(inputs.fact(spark, folder, as_of))))
     model, report = fraud.train(features, fraud.labels(read_table(spark, folder, "audit_findings")), as_of)
     path = model.save(f"{shared_folder(spark)}/models")
     return features, model, report, path
@@ -30,13 +31,18 @@ def fraud_model_train(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 SCORES_TABLE = "claim_fraud_scores"
 
 
-def fraud_scoring(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fraud_scoring(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
     """Fraud risk score of every fact claim, from a model trained on non-holdout audits.
 
-    The model is saved under its version and the scores are written to a
-    table, which is returned as stored.
+    The model is trained and saved under its version, unless ``model_path``
+    names a saved one. The scores are written to a table, which is returned as
+    stored.
     """
-    features, model, _, _ = _fit(spark, folder, as_of)
+    if model_path:
+        model = fraud.FraudModel.load(spark, model_path)
+        features = fraud.base_features(cut_lineage(inputs.fact(spark, folder, as_of)))
+    else:
+        features, model, _, _ = _fit(spark, folder, as_of)
     wh = Warehouse.create(spark)
     wh.declare(SCORES_TABLE, "claim_id STRING, fraud_score DOUBLE, model_version STRING")
     scores = model.score(features).withColumn("model_version", F.lit(model.version))

@@ -21,17 +21,18 @@ def _union(parts):
     return out
 
 
-def check_not_empty(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, gate: bool = False) -> DataFrame:
+def check_not_empty(spark: SparkSession, folder: str, gate: bool = False) -> DataFrame:
     """Each staged table has at least one row; with ``gate`` the run fails otherwise."""
-    claims, members, providers = staged(spark, folder, as_of)
-    report = quality.not_empty_report({CLAIMS.table: claims, MEMBERS.table: members, PROVIDERS.table: providers})
+    # A staged table is empty exactly when its feed is, so no feed is deduplicated.
+    report = quality.not_empty_report({f.table: read_feed(spark, folder, f) for f in FEEDS})
     return quality.enforce(report, "not_empty") if gate else report
 
 
 def check_foreign_keys(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, gate: bool = False) -> DataFrame:
-    """Orphan staged claims per relationship; with ``gate`` the run fails naming each."""
-    report = quality.foreign_key_report(*staged(spark, folder, as_of))
-    return quality.enforce(report, "foreign_key") if gate else report
+    """Orphan staged claims per relationship; with ``gate`` the run fails naming each and up to ten absent keys."""
+    tables = staged(spark, folder, as_of)
+    report = quality.foreign_key_report(*tables)
+    return quality.enforce(report, "foreign_key", quality.orphan_sample(*tables)) if gate else report
 
 
 def check_required_columns(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, gate: bool = False) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from claimlake.operators.fraud import provider_label_counts, with_label_rates
 from claimlake.plans import duckdb_sql as sql
 from claimlake.plans import fraud
 from tests.compare import duckdb_rows
@@ -31,4 +34,17 @@ def test_scores_cover_claims_and_rank_holdout(spark, mid_dir):
 def test_training_report(spark, small_dir):
     row = fraud.fraud_model_train(spark, small_dir).first()
     assert row.model_version.startswith("fraud-risk-")
-    assert row.train_claims > 0 and row.holdout_claims >= 0
+    assert row.train_claims > 0
+    # A saved model gives the scores of the one that was just trained.
+    fresh = dict(fraud.fraud_scoring(spark, small_dir).collect())
+    assert dict(fraud.fraud_scoring(spark, small_dir, model_path=row.model_path).collect()) == pytest.approx(fresh)
+
+
+def test_own_label_is_left_out_of_the_provider_rate(spark):
+    claims = spark.createDataFrame(
+        [("C1", "P1", 1.0), ("C2", "P1", 0.0), ("C3", None, 1.0)], "claim_id string, provider_id string, label double")
+    counts = provider_label_counts(claims)
+    own = {r.claim_id: r.provider_fraud_rate for r in with_label_rates(claims, counts, 0.1, "label").collect()}
+    assert own == pytest.approx({"C1": 1 / 11, "C2": 2 / 11, "C3": 0.1})
+    full = {r.claim_id: r.provider_fraud_rate for r in with_label_rates(claims, counts, 0.1).collect()}
+    assert full == pytest.approx({"C1": 2 / 12, "C2": 2 / 12, "C3": 0.1})

@@ -65,8 +65,10 @@ def test_gates_raise_with_every_failure(spark, odd_dir):
     message = str(err.value)
     report = quality.check_required_columns(spark, odd_dir).where(~F.col("passed")).collect()
     assert report and all(f"{r.table_name}.{r.subject}" in message for r in report)
-    with pytest.raises(GateFailure, match="patient_id"):
+    with pytest.raises(GateFailure, match="patient_id") as err:
         quality.check_foreign_keys(spark, odd_dir, gate=True)
+    sample = quality.orphan_sample(spark, odd_dir).collect()
+    assert sample and all(f"{r.relationship} absent: {r.orphan_key}" in str(err.value) for r in sample)
 
 
 def test_watermark_edge_cases(spark):

@@ -18,8 +18,14 @@ from claimlake.sources.warehouse import shared_folder
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, with the predicted one as their ``lang``; those without letters go."""
-    found = language_id.identify(docs, language_id.train(docs, os.environ["TOKENIZER_DIR"]))
+    """Documents in a known language, with the predicted one as their ``lang``; those without letters go.
+
+    If no document has a ``lang`` to learn from, all with letters stay as they are.
+    """
+    model = language_id.train(docs, os.environ["TOKENIZER_DIR"])
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

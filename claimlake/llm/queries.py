@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import fingerprints, language_id, lm_scoring, mixing, neighbours, packing, passages, private_data, repeats, simhash
+from claimlake.llm import (
+    fingerprints,
+    language_id,
+    lm_scoring,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    private_data,
+    quality,
+    repeats,
+    simhash,
+    vector_codes,
+)
+from claimlake.sources.warehouse import cut_lineage
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,7 +63,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document stands in the training sequences, with a checksum of its tokens."""
     pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizers(tokenizer_dir))
-    summed = packing.cut_lineage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    summed = cut_lineage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack(summed)
 
 
@@ -98,3 +112,24 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another, exactly or nearly."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str, least: float = 0.3) -> DataFrame:
+    """Probability that every document is of good quality; a fifth of the labels is held out from training."""
+    def apart(name: str) -> Column:
+        return F.coalesce(F.crc32(F.col(name).cast("string")) % 5 == 0, F.lit(False))
+
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~apart("doc_id"))
+    scored = quality.score(docs, quality.train(docs, labels))
+    return scored.select("doc_id", apart("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and squared error of every vector, the error of all with its label, and a checksum of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    coded = cut_lineage(coded)
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(books.listed()), 256).alias("codebooks_sha256"))

@@ -48,12 +48,8 @@ class _Hasher:
             known[t] = zlib.crc32(t.encode("utf-8", "replace"))
         one = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
         two = (one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)
-        found = np.zeros(SLOTS, bool) if len(tokens) > SLOTS // 16 else None
-        slots = np.concatenate([one % np.uint64(SLOTS), two % np.uint64(SLOTS)]).astype(np.int64)
-        if found is None:
-            return np.unique(slots)
-        found[slots] = True
-        return np.flatnonzero(found)
+        two[one[:-1] == one[1:]] = 0  # a token said twice is one n-gram, whatever the token
+        return np.unique(np.concatenate([one % np.uint64(SLOTS), two % np.uint64(SLOTS)]).astype(np.int64))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from claimlake.functions import is_valid_amount, money_mean, money_sum
 from claimlake.functions.parsing import instant_order_key
 from claimlake.layouts import CLAIM_STATUSES, CLAIMS
 from claimlake.operators.dedup import version_order
-from claimlake.operators.joins import lookup_join, sized_side
+from claimlake.operators.joins import lookup_join
 from claimlake.operators.staging import stage_feed
 
 
@@ -201,7 +201,7 @@ def latest_closed_audits(audits: DataFrame) -> DataFrame:
 
 def audit_outcomes_by_provider(audits: DataFrame, claims: DataFrame) -> DataFrame:
     """Per provider: audited claims, claims found fraudulent, and the fraud rate."""
-    outcomes = sized_side(latest_closed_audits(audits).select(F.col("claim_id").alias("_audited"), "is_fraud"))
+    outcomes = latest_closed_audits(audits).select(F.col("claim_id").alias("_audited"), "is_fraud")
     joined = claims.select("claim_id", "provider_id").where(F.col("provider_id").isNotNull()).join(
         outcomes, F.col("claim_id") == F.col("_audited")
     )

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import is_valid_amount
 from claimlake.operators.analytics import latest_closed_audits
-from claimlake.operators.joins import sized_side
 
 FEATURES = (
     "log_amount", "amount_missing", "amount_vs_procedure", "procedure_volume_log",
@@ -53,7 +52,7 @@ def base_features(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("claim_id").isNotNull()).withColumn("_amount", amount)
     per_proc = rows.groupBy("procedure_code").agg(
         F.avg("_amount").alias("_proc_mean"), F.count(F.lit(1)).alias("_proc_n"))
-    with_proc = rows.join(sized_side(per_proc), "procedure_code", "left").withColumn(
+    with_proc = rows.join(per_proc, "procedure_code", "left").withColumn(
         "_ratio", F.when(F.col("_proc_mean") > 0, F.col("_amount") / F.col("_proc_mean")))
     per_prov = with_proc.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("_prov_n"),
@@ -61,7 +60,7 @@ def base_features(fact: DataFrame) -> DataFrame:
         F.avg((F.col("claim_status") == "denied").cast("double")).alias("provider_denied_share"),
         F.avg((F.col("_ratio") > 2.0).cast("double")).alias("provider_high_share"),
     )
-    joined = with_proc.join(sized_side(per_prov), "provider_id", "left")
+    joined = with_proc.join(per_prov, "provider_id", "left")
     status = F.col("claim_status")
     return joined.select(
         "claim_id", "provider_id",
@@ -95,7 +94,7 @@ def with_label_rates(features: DataFrame, counts: DataFrame, prior: float, own_l
     if own_label:
         frauds, labelled = frauds - F.col(own_label), labelled - 1
     frauds, labelled = F.coalesce(frauds, F.lit(0.0)), F.coalesce(labelled, F.lit(0))
-    return features.join(sized_side(counts), "provider_id", "left").withColumns({
+    return features.join(counts, "provider_id", "left").withColumns({
         "provider_fraud_rate": (frauds + RATE_SMOOTHING * prior) / (labelled + RATE_SMOOTHING),
         "provider_labelled_log": F.log1p(labelled),
     }).drop("provider_frauds", "provider_labels")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.layouts import MEMBERS
-from claimlake.operators.joins import sized_side
 from claimlake.operators.staging import type_feed
 from claimlake.sources.warehouse import cut_lineage
 
@@ -21,11 +20,12 @@ def versions(
     attributes: Sequence[str],
     tie_columns: Sequence[str],
     time_column: str = "landed_at",
+    largest_tie_first: bool = False,
 ) -> DataFrame:
     """Collapse each key's rows, in landing order, into runs of unchanged attributes.
 
-    Rows are ordered by ``time_column`` then ``tie_columns`` (ascending text,
-    NULLs last). A row opens a new version when its attributes differ from the
+    Rows are ordered by ``time_column`` then ``tie_columns``: ascending text,
+    NULLs last, or just the reverse with ``largest_tie_first``. A row opens a new version when its attributes differ from the
     previous row's, NULLs comparing equal. Each version keeps its attributes,
     ``valid_from`` (first row's time), ``valid_to`` (next version's start) and
     ``is_current``.
@@ -36,10 +36,8 @@ def versions(
     stitches neighbouring segments of a key and offsets the version numbers.
     ``valid_to`` comes from a join on (key, version + 1).
     """
-    order = [F.col(time_column).asc()] + [F.col(c).asc_nulls_last() for c in tie_columns]
-    ordinal = F.struct(F.col(time_column).alias("_t"), *[
-        F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"_o{i}") for i, c in enumerate(tie_columns)
-    ])
+    order = [F.col(time_column).asc()] + [
+        F.col(c).desc_nulls_first() if largest_tie_first else F.col(c).asc_nulls_last() for c in tie_columns]
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = list(dict.fromkeys([key, time_column, *tie_columns, *attributes]))
     # Segment numbers depend on the sampled range bounds, so they are fixed
@@ -47,13 +45,13 @@ def versions(
     ranged = cut_lineage(rows.select(*cols).repartitionByRange(parts, F.col(key).asc_nulls_last(), *order).withColumns({
         "_seg": F.spark_partition_id(),
         "_attrs": F.struct(*[F.col(c) for c in attributes]),
-    })).withColumn("_ord", ordinal)
+    }))
     in_seg = Window.partitionBy(key, "_seg").orderBy(*order)
     marked = ranged.withColumn("_pos", F.row_number().over(in_seg)).withColumn(
         "_inner_new", (F.col("_pos") > 1) & ~F.lag("_attrs").over(in_seg).eqNullSafe(F.col("_attrs")))
     ends = marked.groupBy(key, "_seg").agg(
-        F.min(F.struct("_ord", "_attrs")).getField("_attrs").alias("_first"),
-        F.max(F.struct("_ord", "_attrs")).getField("_attrs").alias("_last"),
+        F.min(F.struct("_pos", "_attrs")).getField("_attrs").alias("_first"),
+        F.max(F.struct("_pos", "_attrs")).getField("_attrs").alias("_last"),
         F.count_if("_inner_new").alias("_inner"),
     )
     by_seg = Window.partitionBy(key).orderBy("_seg")
@@ -88,13 +86,14 @@ def member_history(member_feed: DataFrame) -> DataFrame:
     """Type 2 history of member attributes, typed as in staging.
 
     Landing-time ties are broken on the raw text of the remaining columns, so
-    the raw text rides along next to the typed attributes.
+    the raw text rides along next to the typed attributes. The smallest text
+    comes last, because that is the row staging keeps.
     """
     ties = list(MEMBER_ATTRIBUTES) + ["source_file"]
     raw = member_feed.select(MEMBERS.key, "landed_at", *MEMBER_ATTRIBUTES, "source_file",
                              *[F.col(c).alias(f"_raw_{c}") for c in ties])
     typed = type_feed(raw, MEMBERS)
-    out = versions(typed, MEMBERS.key, MEMBER_ATTRIBUTES, [f"_raw_{c}" for c in ties])
+    out = versions(typed, MEMBERS.key, MEMBER_ATTRIBUTES, [f"_raw_{c}" for c in ties], largest_tie_first=True)
     return out.select(MEMBERS.key, "version", *MEMBER_ATTRIBUTES, "valid_from", "valid_to", "is_current")
 
 
@@ -124,7 +123,6 @@ def as_of_version(
         F.col("valid_from").alias("_hfrom"), F.col("valid_to").alias("_hto"),
         *[F.col(a).alias(f"_h_{a}") for a in attributes],
     )
-    side = sized_side(side)
     next_day = F.date_add(F.col(day_column), 1).cast("timestamp_ntz")
     in_force = (side["_hfrom"] < next_day) & (side["_hto"].isNull() | (side["_hto"] >= next_day))
     before_all = (side["_hversion"] == 1) & (side["_hfrom"] >= next_day)
@@ -150,7 +148,7 @@ def extend_member_history(history: DataFrame, new_feed_rows: DataFrame) -> DataF
     """History after member feed rows that landed later than everything in ``history``.
 
     Each affected member's current version is carried in as the first row of
-    its new sequence: an unchanged row extends it, a changed one closes it
+    its new sequence (its tie columns are NULL): an unchanged row extends it, a changed one closes it
     and opens the next version number. Closed versions and members without
     new rows are kept as they are.
     """
@@ -166,7 +164,7 @@ def extend_member_history(history: DataFrame, new_feed_rows: DataFrame) -> DataF
         MEMBERS.key, F.col("valid_from").alias("landed_at"), *MEMBER_ATTRIBUTES,
         *[F.lit(None).cast("string").alias(c) for c in raw_ties], F.col("version").alias("_base"))
     combined = seed.unionByName(fresh)
-    redone = versions(combined, MEMBERS.key, MEMBER_ATTRIBUTES, raw_ties)
+    redone = versions(combined, MEMBERS.key, MEMBER_ATTRIBUTES, raw_ties, largest_tie_first=True)
     base = combined.groupBy(MEMBERS.key).agg(F.max("_base").alias("_base"))
     renumbered = redone.join(base, MEMBERS.key, "left").select(
         MEMBERS.key, (F.col("version") + F.coalesce(F.col("_base"), F.lit(1)) - 1).cast("int").alias("version"),

@@ -1,56 +1,33 @@
-"""Lookup joins against dimensions, broadcast only behind a size check."""
+"""Lookup joins against dimensions.
+
+No side is forced into a broadcast. Spark broadcasts a dimension when the
+stored size of its columns is below ``spark.sql.autoBroadcastJoinThreshold``,
+or when its measured size is at run time; otherwise the join shuffles and
+adaptive execution splits skewed keys.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it has at most this many rows. The
-# sides passed here are narrow projections (a key and two or three columns),
-# so the bound keeps the broadcast well under a hundred megabytes.
-DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows (stops counting past it)."""
-    return df.limit(row_limit + 1).count() <= row_limit
-
-
-def sized_side(df: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small.
-
-    Otherwise the join stays a shuffle join, where adaptive execution still
-    splits skewed keys and may broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
-
 
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-    how: str = "left",
-) -> DataFrame:
+def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left") -> DataFrame:
     """Attach dimension columns by exact key equality; NULL keys match nothing.
 
     ``dim`` must be unique on ``dim_key`` and its other column names must not
     clash with ``facts``; ``dim_key`` is dropped from the result.
     """
-    side = sized_side(dim, row_limit)
-    joined = facts.join(side, facts[fact_key] == side[dim_key], how)
-    return joined.drop(side[dim_key])
-
-
-def keys_absent(
-    child: DataFrame,
-    parent: DataFrame,
-    child_key: str,
-    parent_key: str,
-    row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+    return facts.join(dim, facts[fact_key] == dim[dim_key], how).drop(dim[dim_key])
+
+
+def keys_absent(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose key equals no parent key; a NULL child key is always absent."""
-    parents = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    side = sized_side(parents, row_limit)
-    return child.join(side, child[child_key] == side["_parent_key"], "left_anti")
+    parents = parent.select(F.col(parent_key).alias("_parent_key"))
+    return child.join(parents, child[child_key] == parents["_parent_key"], "left_anti")
+
+
+def having_key(rows: DataFrame, keys: DataFrame, key: str, present: bool = True) -> DataFrame:
+    """Rows whose ``key`` is in the like-named column of ``keys`` (or is not), NULL being one value."""
+    wanted = keys.select(F.col(key).alias("_wanted"))
+    return rows.join(wanted, rows[key].eqNullSafe(wanted["_wanted"]), "left_semi" if present else "left_anti")

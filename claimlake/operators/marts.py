@@ -16,7 +16,7 @@ from claimlake.functions import (
     is_valid_amount,
     money_sum,
 )
-from claimlake.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, lookup_join
+from claimlake.operators.joins import lookup_join
 
 FACT_COLUMNS = (
     "claim_id", "member_id", "provider_id", "diagnosis_code", "procedure_code",
@@ -46,18 +46,11 @@ SUMMARY_COLUMNS = (
 )
 
 
-def claims_fact(
-    claims: DataFrame,
-    members: DataFrame,
-    providers: DataFrame,
-    as_of,
-    row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def claims_fact(claims: DataFrame, members: DataFrame, providers: DataFrame, as_of) -> DataFrame:
     """One row per staged claim, whatever its status, with member and provider attributes.
 
     Both lookups are left joins on exact text; an unmatched claim keeps its
-    row with NULL attributes. The dimension sides are narrow projections,
-    broadcast when their row count is proven small.
+    row with NULL attributes. The dimension sides are narrow projections.
     """
     member_side = members.select(
         F.col("member_id").alias("_member_key"),
@@ -69,8 +62,8 @@ def claims_fact(
         F.col("specialty").alias("provider_specialty"),
         F.col("network_status").alias("provider_network_status"),
     )
-    enriched = lookup_join(claims, member_side, "patient_id", "_member_key", row_limit)
-    enriched = lookup_join(enriched, provider_side, "provider_id", "_provider_key", row_limit)
+    enriched = lookup_join(claims, member_side, "patient_id", "_member_key")
+    enriched = lookup_join(enriched, provider_side, "provider_id", "_provider_key")
     return enriched.select(
         "claim_id",
         F.col("patient_id").alias("member_id"),

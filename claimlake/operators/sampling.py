@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import sized_side
 
 HASH_BITS = 53
 BUCKET_BITS = 10
@@ -43,15 +42,15 @@ def stratified_sample(rows: DataFrame, stratum: str, item: str, fraction: float,
     coarse = keyed.groupBy(stratum, "_b1").agg(F.count(F.lit(1)).alias("_c"))
     sizes = coarse.groupBy(stratum).agg(F.sum("_c").alias("_n")).withColumn(
         "_k", F.ceil(F.lit(fraction) * F.col("_n")))
-    coarse = coarse.join(sized_side(sizes), stratum)
-    level1 = _boundary(coarse, stratum, "_b1", "_k").join(sized_side(sizes.select(stratum, "_k")), stratum)
-    in_b1 = keyed.join(sized_side(level1), stratum).where(F.col("_b1") == F.col("_b1_at"))
+    coarse = coarse.join(sizes, stratum)
+    level1 = _boundary(coarse, stratum, "_b1", "_k").join(sizes.select(stratum, "_k"), stratum)
+    in_b1 = keyed.join(level1, stratum).where(F.col("_b1") == F.col("_b1_at"))
     fine = in_b1.groupBy(stratum, "_b2").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"),
                                               F.first("_b1_before").alias("_b1_before"))
     fine = fine.withColumn("_need", F.col("_k") - F.col("_b1_before"))
     level2 = _boundary(fine, stratum, "_b2", "_need")
-    cuts = sized_side(level1.join(level2, stratum).select(
-        stratum, "_k", "_b1_at", "_b2_at", (F.col("_b1_before") + F.col("_b2_before")).alias("_before")))
+    cuts = level1.join(level2, stratum).select(
+        stratum, "_k", "_b1_at", "_b2_at", (F.col("_b1_before") + F.col("_b2_before")).alias("_before"))
     marked = keyed.join(cuts, stratum)
     below = (F.col("_b1") < F.col("_b1_at")) | ((F.col("_b1") == F.col("_b1_at")) & (F.col("_b2") < F.col("_b2_at")))
     at = (F.col("_b1") == F.col("_b1_at")) & (F.col("_b2") == F.col("_b2_at"))

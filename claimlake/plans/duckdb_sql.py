@@ -506,7 +506,7 @@ _MEMBER_ATTRS = ", ".join(_MEMBER_REST)
 _MEMBER_TYPED = ", ".join(
     f"{date_sql(c)} AS {c}" if c in ("date_of_birth", "enrollment_date") else c for c in _MEMBER_REST
 )
-_MEMBER_ORDER = "landed_at, " + ", ".join(f"{c} ASC NULLS LAST" for c in _MEMBER_REST + ["source_file"])
+_MEMBER_ORDER = "landed_at, " + ", ".join(f"{c} DESC NULLS FIRST" for c in _MEMBER_REST + ["source_file"])
 
 MEMBER_DIMENSION_HISTORY_SQL = f"""
 WITH t AS (SELECT member_id, landed_at, row_number() OVER (PARTITION BY member_id ORDER BY {_MEMBER_ORDER}) AS rn,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import as_of_date, as_of_timestamp
 from claimlake.layouts import CLAIMS, MEMBERS, PROVIDERS, FeedLayout
-from claimlake.operators import marts, quality
+from claimlake.operators import marts, quality, routing
 from claimlake.operators.monitoring import load_watermark, summary_reconciliation
 from claimlake.operators.staging import stage_feed
 from claimlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_JOB
@@ -144,6 +144,27 @@ def curated_load(wh: Warehouse, as_of) -> tuple[DataFrame, DataFrame, DataFrame
     return report, staging_profile, curated_profile
 
 
+QUARANTINE_TABLES = {f.table: f"quarantined_{f.table.removeprefix('stg_')}" for f in (CLAIMS, MEMBERS, PROVIDERS)}
+
+
+def publish_clean(
+    wh: Warehouse, claims: DataFrame, members: DataFrame, providers: DataFrame, as_of, strict: bool = False
+) -> None:
+    """Publish the staged rows that pass every gate and quarantine the others with all their reasons.
+
+    With ``strict`` the load fails, before anything is written, when a claim
+    has no staged member or provider; the failure names up to ten absent keys
+    of each relationship.
+    """
+    if strict:
+        quality.enforce(quality.foreign_key_report(claims, members, providers), "foreign_key",
+                        quality.orphan_sample(claims, members, providers))
+    routed = [cut_lineage(rows) for rows in routing.with_reasons(claims, members, providers)]
+    for table, rows in zip(QUARANTINE_TABLES.values(), routed):
+        quarantine(wh, table, routing.held_back(rows))
+    publish_curated(wh, *(routing.published(rows) for rows in routed), as_of)
+
+
 def load_report(wh: Warehouse) -> DataFrame:
     """Row count of every staging and curated table, read back from storage."""
     parts = [wh.table(t).agg(F.count(F.lit(1)).alias("record_count")).select(
@@ -258,6 +279,16 @@ def curated_load_job(
     return report
 
 
+def clean_claims_publish(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, strict: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish what passes every gate, quarantine the rest, and return the published fact."""
+    wh = warehouse or Warehouse.create(spark)
+    staged = (stage_feed(read_feed(spark, folder, f), f, as_of) for f in (CLAIMS, MEMBERS, PROVIDERS))
+    publish_clean(wh, *staged, as_of, strict)
+    return stored(wh, "curated_claims_fact", marts.FACT_COLUMNS)
+
+
 def load_report_job(
     spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:

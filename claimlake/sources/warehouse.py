@@ -236,8 +236,10 @@ class Warehouse:
         fresh = df.join(stored, df[key].eqNullSafe(stored["_stored"]), "left_anti")
         self.append(table, fresh)
 
-    def upsert(self, table: str, df: DataFrame, key: str, old_partitions: DataFrame | None = None) -> None:
-        """Replace stored rows by key (NULL as one value) and insert new keys.
+    def upsert(
+        self, table: str, df: DataFrame, key: str, old_partitions: DataFrame | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """Replace stored rows by key (NULL as one value), insert new keys and delete the ``removed`` ones.
 
         Only partitions holding an old version or a new row are rewritten: the
         new contents of those partitions are the stored rows without the
@@ -248,7 +250,10 @@ class Warehouse:
         """
         parts = list(self.partitions(table))
         incoming = cut_lineage(df.select(*self.columns(table)))
-        keys = incoming.select(F.col(key).alias("_key")).distinct()
+        keys = incoming.select(F.col(key).alias("_key"))
+        if removed is not None:
+            keys = keys.unionByName(removed.select(F.col(key).alias("_key")))
+        keys = keys.distinct()
         stored = self.table(table)
         if not parts:
             kept = stored.join(keys, stored[key].eqNullSafe(keys["_key"]), "left_anti")
@@ -271,6 +276,19 @@ class Warehouse:
         filled = {tuple(r) for r in fresh.select(*parts).distinct().collect()}
         self.drop_partitions(table, {tuple(r) for r in values} - filled)
 
+    def apply_changes(self, table: str, changes: DataFrame, key: str) -> None:
+        """Write ``row_changes`` of a table: only partitions that a changed row leaves or enters are rewritten.
+
+        Without changes nothing is written.
+        """
+        if changes.isEmpty():
+            return
+        places = None
+        if self.partitions(table):
+            places = changes.select(F.explode("places").alias("_place")).select("_place.*")
+        self.upsert(table, changes.where(F.col("after").isNotNull()).select("after.*"), key, places,
+                    changes.where(F.col("after").isNull()))
+
     def drop_partitions(self, table: str, values: Iterable[tuple]) -> None:
         """Remove whole partitions, given their values in the table's partition column order."""
         for row in values:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.sources.warehouse import cut_lineage
@@ -110,3 +110,57 @@ def provider_rank(
         if delta is None or delta < tolerance:
             break
     return scores.select("provider_id", F.col("s").alias("rank_score"))
+
+
+def _sharing(pairs: DataFrame, seen: DataFrame, sizes: DataFrame, least: int) -> DataFrame:
+    """The (src, dst) pairs of providers that have at least ``least`` patients in common.
+
+    The patients of the smaller provider are looked up at the larger one.
+    """
+    size = {side: sizes.select(F.col("provider_id").alias(f"_{side}"), F.col("size").alias(f"_{side}_size")) for side in ("src", "dst")}
+    sized = pairs.join(size["src"], F.col("src") == F.col("_src")).join(size["dst"], F.col("dst") == F.col("_dst"))
+    swap = F.col("_src_size") > F.col("_dst_size")
+    asked = sized.select(F.when(swap, F.col("dst")).otherwise(F.col("src")).alias("small"),
+                         F.when(swap, F.col("src")).otherwise(F.col("dst")).alias("large")).distinct()
+    own = seen.select("patient_id", F.col("provider_id").alias("small"))
+    there = seen.select("patient_id", F.col("provider_id").alias("large"))
+    return asked.join(own, "small").join(there, ["patient_id", "large"]).groupBy("small", "large").agg(
+        F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least).select(
+        F.col("small").alias("src"), F.col("large").alias("dst"))
+
+
+def shared_patient_components(claims: DataFrame, min_shared: int = 25) -> DataFrame:
+    """Groups of providers linked by at least ``min_shared`` common patients, across chains of links.
+
+    Patients are put in order by how few providers they have. Two providers
+    with enough patients in common then share one outside the last
+    ``min_shared`` - 1 of either, so only those rare patients propose pairs,
+    and patients whom nearly everyone has seen propose none. Each first
+    proposes its providers with the largest of them, which joins most of what
+    belongs together; further pairs are counted only between components.
+    """
+    seen = cut_lineage(claims.where(F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull()).select(
+        "patient_id", "provider_id").distinct())
+    sizes = cut_lineage(seen.groupBy("provider_id").agg(F.count(F.lit(1)).alias("size")))
+    spread = seen.groupBy("patient_id").agg(F.count(F.lit(1)).alias("providers"))
+    commonest = Window.partitionBy("provider_id").orderBy(F.desc("providers"), F.desc("patient_id"))
+    last = seen.join(spread, "patient_id").withColumn("_rank", F.row_number().over(commonest)).where(
+        F.col("_rank") < min_shared).select("patient_id", "provider_id")
+    rare = cut_lineage(seen.join(last, ["patient_id", "provider_id"], "left_anti").join(sizes, "provider_id"))
+
+    hubs = rare.groupBy("patient_id").agg(F.max(F.struct("size", "provider_id")).getField("provider_id").alias("dst"))
+    first = rare.join(hubs, "patient_id").where(F.col("provider_id") != F.col("dst")).select(
+        F.col("provider_id").alias("src"), "dst").distinct()
+    links = cut_lineage(_sharing(first, seen, sizes, min_shared))
+    found = connected_components(links)
+    placed = rare.join(found, F.col("provider_id") == F.col("vertex"), "left").select(
+        "patient_id", "provider_id", F.coalesce("component", "provider_id").alias("component"))
+    other = placed.select("patient_id", F.col("provider_id").alias("dst"), F.col("component").alias("_component"))
+    between = placed.join(other, "patient_id").where(
+        (F.col("component") < F.col("_component"))).select(F.col("provider_id").alias("src"), "dst").distinct()
+    more = cut_lineage(_sharing(between, seen, sizes, min_shared))
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
+    members = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(members, "component").select(
+        F.col("vertex").alias("provider_id"), F.col("component").alias("component_id"), "component_size")

@@ -176,8 +176,10 @@ def load_report(wh: Warehouse) -> DataFrame:
 
 
 def partition_listing(wh: Warehouse) -> DataFrame:
-    """Loaded (service_year, service_month) partitions of the stored fact, NULLs included."""
-    return wh.table("curated_claims_fact").select("service_year", "service_month").distinct()
+    """Loaded (service_year, service_month) partitions of the stored fact, NULLs included, as the catalog lists them."""
+    listed = wh.spark.sql(f"SHOW PARTITIONS {wh.name('curated_claims_fact')}")
+    return listed.select(*[
+        F.regexp_extract("partition", f"{c}=([^/]*)", 1).try_cast("int").alias(c) for c in wh.partitions("curated_claims_fact")])
 
 
 def merge_fact(wh: Warehouse, batch_fact: DataFrame) -> None:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations
 
+import pytest
+
+from claimlake.operators import graphs as operators
+from claimlake.plans import curated, graphs
 from claimlake.plans import duckdb_sql as sql
-from claimlake.plans import graphs
 from tests.compare import duckdb_rows
 
 
@@ -71,3 +75,20 @@ def test_provider_rank_matches_power_iteration(spark, small_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for p, v in want.items():
         assert abs(got[p] - v) <= 1e-4 * v
+
+
+@pytest.mark.parametrize("min_shared", [1, 25])
+def test_shared_patient_components_equal_brute_force(spark, odd_dir, min_shared):
+    # Made-up visits tie providers together in chains, next to a patient whom everyone has seen.
+    visits = [(f"X{i}-{p}", f"Q{p + step}") for p in (0, 1, 5, 6, 7) for step in (0, 1) for i in range(24 + p % 5)]
+    visits += [("everyone", f"Q{i}") for i in range(60)] + [(None, "Q1"), ("X1", None)]
+    rows = spark.createDataFrame(visits, "patient_id string, provider_id string").unionByName(
+        curated.staged_claims(spark, odd_dir).select("patient_id", "provider_id"))
+    patients = defaultdict(set)
+    for r in rows.collect():
+        if r.patient_id is not None and r.provider_id is not None:
+            patients[r.provider_id].add(r.patient_id)
+    found = _components(patients, [(a, b) for a, b in combinations(patients, 2) if len(patients[a] & patients[b]) >= min_shared])
+    want = {(p, min(group), len(group)) for group in found.values() for p in group if len(group) > 1}
+    assert {tuple(r) for r in operators.shared_patient_components(rows, min_shared).collect()} == want
+    assert len({r[1] for r in want}) > (min_shared > 1)

@@ -26,13 +26,18 @@ UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 4000
 ROUNDS = 2
 SMOOTHING = 0.5
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")  # letters, and numbers such as ½ that are no digits
+LETTERS = re.compile("".join(("[", "".join(c for c in map(chr, range(0x110000)) if c.isalpha()), "]+")))
 REMEMBERED = 100_000
 
 
 def letter_words(text: str | None) -> list[str]:
     """Runs of letters in a text, in lower case."""
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    words = WORD.findall(text)
+    if text.isascii():
+        return words
+    return [w for run in words for w in ([run] if run.isalpha() else LETTERS.findall(run))]
 
 
 @dataclass(frozen=True)

@@ -24,9 +24,12 @@ CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 CACHED_BYTES = 96 << 20
+CACHED_PAIRS = 150_000  # words with marks, whose ids are put together from both
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 RANK_BITS = 48
 BLOCKS = 1024
+WORD_END = "</w>"  # closes the last token of every word
+WORDS_AT_ONCE = 256
 
 
 @dataclass
@@ -35,11 +38,13 @@ class ChunkTokens:
 
     The tokenizer drops white space and never joins across it, so a text's
     ids are those of its parts between spaces and line breaks. Each distinct
-    part is tokenized once while it is remembered.
+    part is tokenized once while it is remembered. What looks like a special
+    token, such as ``<|endoftext|>``, is ordinary text.
     """
 
     path: str
     known: dict[str, bytes] = field(default_factory=dict)
+    pairs: dict[str, bytes] = field(default_factory=dict)
     held: int = 0
 
     def __post_init__(self) -> None:
@@ -48,33 +53,55 @@ class ChunkTokens:
 
         self.tokenizer = Tokenizer.from_file(self.path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 64):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[at : at + 64]]
+            # The tokenizer lower-cases; doing so for a whole text lets its words share an entry.
+            split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ")
+                     for t in (t or "" for t in texts[at : at + 64])]
             if self.held > CACHED_BYTES:
                 self.known, self.held = {}, 0
-            joined = self._learn(set().union(*split).difference(self.known))
+            if len(self.pairs) > CACHED_PAIRS:
+                self.pairs = {}
+            self._learn(set().union(*split).difference(self.known, self.pairs))
+            known, pairs = self.known, self.pairs
             for parts in split:
-                yield b"".join([self.known[p] if p in self.known else joined[p] for p in parts])
+                yield b"".join([known[p] if p in known else pairs[p] for p in parts])
 
-    def _learn(self, parts: set[str]) -> dict[str, bytes]:
+    def _learn(self, parts: set[str]) -> None:
         """Tokenize parts that are not known yet.
 
-        A word and the marks after it are tokenized and remembered apart, as
-        the tokenizer splits them; the returned ids of both are for now only.
+        A word and the marks after it are tokenized apart, as the tokenizer
+        splits them. That holds only if the word is all letters in lower case
+        too: the dot of a lower-cased ``İ`` would join the marks.
         """
         composed = {}
         for part in parts:
             stem = part.rstrip(MARKS)
-            if stem.isalpha() and (len(stem) < len(part) or stem != stem.lower()):
-                composed[part] = stem.lower() if stem.isascii() else stem, part[len(stem) :]
-        simple = list(parts.difference(composed).union(*composed.values()).difference(self.known))
-        for at in range(0, len(simple), 1000):
-            some = simple[at : at + 1000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._remember(part, np.array(found.ids, "<u4").tobytes())
-        return {part: self.known[stem] + self.known[marks] for part, (stem, marks) in composed.items()}
+            if len(stem) < len(part) and stem.isalpha() and (stem.isascii() or stem.lower().isalpha()):
+                composed[part] = stem, part[len(stem) :]
+        simple = parts.difference(composed).union(*composed.values()).difference(self.known)
+        words = [p for p in simple if p.isascii() and p.isalpha() or p.isalpha() and p.lower().isalpha()]
+        self._remember_words(words)
+        others = list(simple.difference(self.known))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._remember(part, np.array(found.ids, "<u4").tobytes())
+        known = self.known
+        self.pairs.update({part: known[stem] + known[marks] for part, (stem, marks) in composed.items()})
+
+    def _remember_words(self, words: list[str]) -> None:
+        """Tokenize words of letters, many in one text; each ends with the one token that closes it."""
+        lines = [words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(line):
+                text = ids.tobytes()
+                for word, start, end in zip(line, [0, *ends], ends):
+                    self._remember(word, text[start:end])
 
     def _remember(self, part: str, ids: bytes) -> None:
         self.known[part] = ids

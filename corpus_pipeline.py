@@ -17,11 +17,23 @@ from claimlake.llm import language_id, mixing, packing, private_data, simhash
 from claimlake.sources.warehouse import shared_folder
 
 
+TEXTS_IN_BATCH = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers few texts at a time, as texts can be long.
+
+    The setting stays: a stage's rows are computed when they are written.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_IN_BATCH)
+
+
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, with the predicted one as their ``lang``; those without letters go.
 
     If no document has a ``lang`` to learn from, all with letters stay as they are.
     """
+    bound_batches(spark)
     model = language_id.train(docs, os.environ["TOKENIZER_DIR"])
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -32,6 +44,7 @@ def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_batches(spark)
     return simhash.without_near_copies(docs)
 
 
@@ -47,6 +60,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces with their places in sequences of at most 4096 tokens."""
+    bound_batches(spark)
     return packing.pack(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"]))
 
 

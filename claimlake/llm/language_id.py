@@ -29,6 +29,7 @@ SMOOTHING = 0.5
 WORD = re.compile(r"[^\W\d_]+")  # letters, and numbers such as ½ that are no digits
 LETTERS = re.compile("".join(("[", "".join(c for c in map(chr, range(0x110000)) if c.isalpha()), "]+")))
 REMEMBERED = 100_000
+WORDS_AT_ONCE = 10_000
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -101,6 +102,18 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from given()
 
 
+def _joined(frames: Iterator[pd.DataFrame], rows: int = WORDS_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """Frames put together until they have enough rows for work on whole arrays to pay."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def train(
     labelled: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE, rounds: int = ROUNDS,
@@ -133,7 +146,7 @@ def train(
 
         def expect(frames: Iterator[pd.DataFrame], model: LanguageModel = current) -> Iterator[pd.DataFrame]:
             used = np.zeros((len(model.languages), model.weights.shape[0]))
-            for frame in frames:
+            for frame in _joined(frames):
                 for name, own in frame.groupby("lang"):
                     i = model.languages.index(name)
                     used[i] += lattice(model.tokenizer_dir).expected_counts(

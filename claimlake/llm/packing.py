@@ -23,8 +23,8 @@ from claimlake.sources.warehouse import cut_lineage
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_BYTES = 96 << 20
-CACHED_PAIRS = 150_000  # words with marks, whose ids are put together from both
+CACHED_BYTES = 64 << 20
+CACHED_PAIRS = 100_000  # words with marks, whose ids are put together from both
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 RANK_BITS = 48
 BLOCKS = 1024

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _held: dict[Hashable, Any] = {}
 
 
 def forget_others(key: Hashable = None) -> None:
-    """Drop what is remembered under any other key."""
+    """Drop what is remembered under any other key, and give back the memory of past batches."""
     for other in [k for k in _held if k != key]:
         del _held[other]
+    pa.default_memory_pool().release_unused()
 
 
 def remembered(key: Hashable, build: Callable[[], Any]) -> Any:

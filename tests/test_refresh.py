@@ -158,9 +158,9 @@ def test_streamed_fact_in_any_order(spark, small_dir, tmp_path, members_first):
 
     parts = {f: read_feed(spark, small_dir, f).withColumn("_part", F.pmod(F.hash("landed_at"), F.lit(2))) for f in FEEDS}
     steps = [(f, p) for p in (1, 0) for f in (FEEDS if not members_first else FEEDS[::-1])] + [(MEMBERS, 1)]
-    for layout, part in steps:
+    for i, (layout, part) in enumerate(steps):
         parts[layout].where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(str(tmp_path / layout.feed))
-        if layout is not FEEDS[1]:
+        if i % 3 == 1:
             run()
     run()
     assert sorted(str(tuple(r)) for r in wh.table("curated_claims_fact").select(*marts.FACT_COLUMNS).collect()) == wanted

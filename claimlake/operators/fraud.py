@@ -101,9 +101,13 @@ def with_label_rates(features: DataFrame, counts: DataFrame, prior: float, own_l
 
 
 class FraudModel:
-    """A fitted pipeline plus the provider label counts it was trained with."""
+    """A fitted pipeline plus the provider label counts it was trained with.
 
-    def __init__(self, pipeline: PipelineModel, counts: DataFrame, prior: float, version: str):
+    Labels of one kind, or none, teach no pipeline; a claim's score is then
+    its provider's smoothed fraud rate.
+    """
+
+    def __init__(self, pipeline: PipelineModel | None, counts: DataFrame, prior: float, version: str):
         self.pipeline = pipeline
         self.counts = counts
         self.prior = prior
@@ -112,16 +116,20 @@ class FraudModel:
     def score(self, features: DataFrame) -> DataFrame:
         """claim_id and fraud_score in [0, 1] for every featured claim."""
         ready = with_label_rates(features, self.counts, self.prior)
+        if self.pipeline is None:
+            return ready.select("claim_id", F.col("provider_fraud_rate").alias("fraud_score"))
         scored = self.pipeline.transform(ready)
         return scored.select("claim_id", vector_to_array("probability")[1].alias("fraud_score"))
 
     def save(self, path: str) -> str:
         """Write the model under ``path``/``version``; returns the model folder."""
         target = f"{path.rstrip('/')}/{self.version}"
-        self.pipeline.write().overwrite().save(f"{target}/pipeline")
+        if self.pipeline is not None:
+            self.pipeline.write().overwrite().save(f"{target}/pipeline")
         self.counts.write.mode("overwrite").parquet(f"{target}/provider_counts")
         spark = self.counts.sparkSession
-        about = spark.range(1).select(F.lit(self.prior).alias("prior"), F.lit(self.version).alias("version"))
+        about = spark.range(1).select(F.lit(self.prior).alias("prior"), F.lit(self.version).alias("version"),
+                                      F.lit(self.pipeline is not None).alias("fitted"))
         about.write.mode("overwrite").parquet(f"{target}/about")
         return target
 
@@ -130,7 +138,8 @@ class FraudModel:
         """The model that ``save`` wrote to ``folder``."""
         about = spark.read.parquet(f"{folder}/about").first()
         counts = spark.read.parquet(f"{folder}/provider_counts")
-        return cls(PipelineModel.load(f"{folder}/pipeline"), counts, about.prior, about.version)
+        pipeline = PipelineModel.load(f"{folder}/pipeline") if about.fitted else None
+        return cls(pipeline, counts, about.prior, about.version)
 
 
 def model_version(as_of) -> str:
@@ -139,19 +148,24 @@ def model_version(as_of) -> str:
 
 
 def train(features: DataFrame, claim_labels: DataFrame, as_of) -> tuple[FraudModel, dict]:
-    """Fit on labelled claims outside the holdout; report holdout AUC."""
+    """Fit on labelled claims outside the holdout; report holdout AUC (NaN if it holds labels of one kind)."""
     labelled = features.join(claim_labels, "claim_id")
     train_rows = labelled.where(~is_holdout(F.col("claim_id")))
     holdout_rows = labelled.where(is_holdout(F.col("claim_id")))
     stats = train_rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     prior = float(stats.pos or 0.0) / max(int(stats.n or 0), 1)
     counts = provider_label_counts(train_rows)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", **MODEL_PARAMS)
-    pipeline = Pipeline(stages=[assembler, gbt]).fit(with_label_rates(train_rows, counts, prior, "label"))
+    pipeline = None
+    if stats.n and 0 < stats.pos < stats.n:
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        gbt = GBTClassifier(featuresCol="features", labelCol="label", **MODEL_PARAMS)
+        pipeline = Pipeline(stages=[assembler, gbt]).fit(with_label_rates(train_rows, counts, prior, "label"))
     model = FraudModel(pipeline, counts, prior, model_version(as_of))
-    scored = pipeline.transform(with_label_rates(holdout_rows, counts, prior))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    held = holdout_rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
+    auc = float("nan")
+    if held.n and 0 < held.pos < held.n:
+        scored = model.score(holdout_rows.drop("label")).join(claim_labels, "claim_id")
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score").evaluate(scored)
     report = {"train_claims": int(stats.n or 0), "train_positives": int(stats.pos or 0),
-              "holdout_claims": holdout_rows.count(), "holdout_auc": float(auc)}
+              "holdout_claims": int(held.n), "holdout_auc": float(auc)}
     return model, report

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import (
@@ -46,6 +46,28 @@ SUMMARY_COLUMNS = (
 )
 
 
+def fact_fields(as_of) -> list[Column]:
+    """The fact's columns, from staged claims with the attributes of their member and provider."""
+    return [
+        F.col("claim_id"),
+        F.col("patient_id").alias("member_id"),
+        F.col("provider_id"),
+        F.col("diagnosis_code"),
+        F.col("procedure_code"),
+        F.col("amount").alias("claim_amount"),
+        F.col("claim_status"),
+        F.col("service_date"),
+        elapsed_years("_date_of_birth", "service_date").alias("member_age_at_service"),
+        F.col("member_plan_type"),
+        F.col("provider_specialty"),
+        F.col("provider_network_status"),
+        elapsed_days("service_date", as_of_date(as_of)).alias("days_to_process"),
+        as_of_timestamp(as_of).alias("load_timestamp"),
+        F.year("service_date").alias("service_year"),
+        F.month("service_date").alias("service_month"),
+    ]
+
+
 def claims_fact(claims: DataFrame, members: DataFrame, providers: DataFrame, as_of) -> DataFrame:
     """One row per staged claim, whatever its status, with member and provider attributes.
 
@@ -64,24 +86,7 @@ def claims_fact(claims: DataFrame, members: DataFrame, providers: DataFrame, as_
     )
     enriched = lookup_join(claims, member_side, "patient_id", "_member_key")
     enriched = lookup_join(enriched, provider_side, "provider_id", "_provider_key")
-    return enriched.select(
-        "claim_id",
-        F.col("patient_id").alias("member_id"),
-        "provider_id",
-        "diagnosis_code",
-        "procedure_code",
-        F.col("amount").alias("claim_amount"),
-        "claim_status",
-        "service_date",
-        elapsed_years("_date_of_birth", "service_date").alias("member_age_at_service"),
-        "member_plan_type",
-        "provider_specialty",
-        "provider_network_status",
-        elapsed_days("service_date", as_of_date(as_of)).alias("days_to_process"),
-        as_of_timestamp(as_of).alias("load_timestamp"),
-        F.year("service_date").alias("service_year"),
-        F.month("service_date").alias("service_month"),
-    )
+    return enriched.select(*fact_fields(as_of))
 
 
 def member_dimension(members: DataFrame, as_of) -> DataFrame:

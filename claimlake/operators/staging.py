@@ -26,6 +26,13 @@ def version_tie_columns(df: DataFrame, layout: FeedLayout) -> list[str]:
     return rest
 
 
+def kept_lines(raw: DataFrame, layout: FeedLayout, extra_aggregates=()) -> DataFrame:
+    """The feed row that staging keeps of each key, as raw text, with its file and landing time."""
+    return latest_per_key(
+        raw, layout.key, version_tie_columns(raw, layout), (*layout.columns, *layout.lineage_columns), "landed_at",
+        extra_aggregates)
+
+
 def stage_feed(
     raw: DataFrame,
     layout: FeedLayout,

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimlake.layouts import CLAIMS, MEMBERS
-from claimlake.operators import costs, privacy
+from claimlake.layouts import CLAIMS, MEMBERS, FeedLayout
+from claimlake.operators import costs, forecast, privacy
 from claimlake.operators.history import member_history
 from claimlake.operators.staging import stage_feed
 from claimlake.plans.defaults import DEFAULT_AS_OF
@@ -35,3 +36,16 @@ def deidentified_claims(spark: SparkSession, folder: str, k: int = 10, secret: b
     """Claims for research: no keys, and no combination of traits that fewer than ``k`` people share."""
     claims, members = (stage_feed(read_feed(spark, folder, f), f, DEFAULT_AS_OF) for f in (CLAIMS, MEMBERS))
     return privacy.deidentified_claims(cut_lineage(claims), members, k, secret)
+
+
+def high_cost_member_forecast(spark: SparkSession, folder: str, cutoff="2026-01-01", months: int = 6) -> DataFrame:
+    """Members known at ``cutoff``, the first day of a month, by how costly their coming ``months`` are likely to be."""
+    end = F.lit(str(cutoff)).cast("date")
+    split, start = F.add_months(end, -months), F.add_months(end, -2 * months)
+
+    def known(layout: FeedLayout) -> DataFrame:
+        return read_feed(spark, folder, layout).where(F.col("landed_at") < end.cast("timestamp_ntz"))
+
+    histories = forecast.cost_histories(stage_feed(known(CLAIMS), CLAIMS, cutoff), start, split, end)
+    members = known(MEMBERS).select("member_id").distinct()
+    return forecast.cost_scores(cut_lineage(members), cut_lineage(histories))

@@ -109,3 +109,18 @@ def test_current_versions_equal_staging(spark, odd_dir):
     current = history.member_dimension_history(spark, odd_dir).where("is_current").drop("version", "valid_from", "valid_to", "is_current")
     staged = curated.staged_members(spark, odd_dir).select(*current.columns)
     assert current.exceptAll(staged).isEmpty() and current.count() == staged.count()
+
+
+def test_forecast_uses_only_what_was_known(spark, tmp_path):
+    # M2 has claims all the time, M1 one large claim long ago; amounts that are no money are left out.
+    claims = [claim("old", amount="50", service_date="2025-02-01", day=-300), claim("nan", amount="NaN", day=-20),
+              claim("late", amount="9999", day=1), claim("stray", "m1", amount="7", day=-20), claim("vast", amount="1e400", day=9),
+              *(claim(f"C{i}", "M2", amount="100", service_date=f"2025-{i:02}-01", day=-20) for i in range(1, 13))]
+    members = [member("M1", day=-400), member("M2", day=-400), member("M3", day=-400), member("M4", day=2)]
+    folder = write_feeds(spark, tmp_path / "feeds", claims, members, [])
+    rows = {r.member_id: r for r in jobs.high_cost_member_forecast(spark, folder).collect()}
+    assert {k: r.known_amount for k, r in rows.items()} == {"M1": 50.0, "M2": 1200.0, "M3": 0.0}
+    assert all(math.isfinite(r.cost_score) for r in rows.values())
+    assert max(rows, key=lambda k: rows[k].cost_score) == "M2"
+    nobody = write_feeds(spark, tmp_path / "nobody", claims, [], [])
+    assert jobs.high_cost_member_forecast(spark, nobody).count() == 0

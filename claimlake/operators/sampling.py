@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.sources.warehouse import cut_lineage
 
 HASH_BITS = 53
 BUCKET_BITS = 10
@@ -62,11 +63,14 @@ def stratified_sample(rows: DataFrame, stratum: str, item: str, fraction: float,
 
 
 def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Approved claims drawn per provider for post-payment audit."""
+    """Approved claims drawn per provider for post-payment audit.
+
+    The sample reads its rows several times, so they are worked out once and kept in a checkpoint.
+    """
     approved = fact.where(
         (F.col("claim_status") == "approved") & F.col("claim_id").isNotNull() & F.col("provider_id").isNotNull()
     ).select("claim_id", "provider_id", "claim_amount")
-    return stratified_sample(approved, "provider_id", "claim_id", fraction, seed).select(
+    return stratified_sample(cut_lineage(approved), "provider_id", "claim_id", fraction, seed).select(
         "claim_id", "provider_id", "claim_amount"
     )
 

@@ -27,18 +27,26 @@ def apply_member_changes(wh: Warehouse, new_feed_rows: DataFrame) -> None:
     wh.replace_all(HISTORY_TABLE, cut_lineage(extended))
 
 
-def member_dimension_history(spark: SparkSession, folder: str, cutoff=DEFAULT_HISTORY_CUTOFF) -> DataFrame:
+def member_dimension_history(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_HISTORY_CUTOFF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Type 2 history of member attributes, stored and then extended with later changes.
 
     The history of rows landed up to ``cutoff`` is written first; the rows
-    landed after it then close and open versions in the stored table.
+    landed after it then close and open versions in the stored table. A given
+    ``warehouse`` that has a history goes on from its latest version.
     """
     raw = read_feed(spark, folder, MEMBERS)
-    limit = F.lit(str(cutoff)).cast("timestamp_ntz")
-    wh = Warehouse.create(spark)
+    wh = warehouse or Warehouse.create(spark)
     wh.declare(HISTORY_TABLE, HISTORY_COLUMNS)
-    wh.replace_all(HISTORY_TABLE, history.member_history(raw.where(F.col("landed_at") <= limit)))
-    apply_member_changes(wh, raw.where(F.col("landed_at") > limit))
+    # Rows that landed after the latest version opened have changed nothing, or are new.
+    latest = wh.table(HISTORY_TABLE).agg(F.max("valid_from")).first()[0]
+    limit = F.lit(str(latest or cutoff)).cast("timestamp_ntz")
+    if latest is None:
+        wh.replace_all(HISTORY_TABLE, history.member_history(raw.where(F.col("landed_at") <= limit)))
+    later = raw.where(F.col("landed_at") > limit)
+    if not later.isEmpty():
+        apply_member_changes(wh, later)
     return wh.table(HISTORY_TABLE)
 
 
@@ -50,6 +58,6 @@ def provider_network_history(spark: SparkSession, folder: str) -> DataFrame:
 def claims_fact_point_in_time(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Claims with the member plan and provider network in force on the service date."""
     claims = stage_feed(read_feed(spark, folder, CLAIMS), CLAIMS, as_of)
-    members = history.member_history(read_feed(spark, folder, MEMBERS))
-    networks = history.provider_network_history(read_feed(spark, folder, PROVIDERS))
+    members = cut_lineage(history.member_history(read_feed(spark, folder, MEMBERS)))
+    networks = cut_lineage(history.provider_network_history(read_feed(spark, folder, PROVIDERS)))
     return history.claims_point_in_time(claims, members, networks)

@@ -314,16 +314,21 @@ DEFAULT_CUTOFF = "2026-01-01 00:00:00"
 
 
 def fact_claim_upsert(
-    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the fact of claims landed up to ``cutoff``, merge the later batch, return the stored fact."""
-    wh = Warehouse.create(spark)
+    """Merge the claims landed after ``cutoff`` into the stored fact and return it.
+
+    The fact of a given ``warehouse`` is merged into as it is; a new one is
+    first filled with the claims landed up to the cutoff.
+    """
+    wh = warehouse or Warehouse.create(spark)
     raw = read_feed(spark, folder, CLAIMS)
     members = stage_feed(read_feed(spark, folder, MEMBERS), MEMBERS, as_of)
     providers = stage_feed(read_feed(spark, folder, PROVIDERS), PROVIDERS, as_of)
     limit = F.lit(dt.datetime.fromisoformat(str(cutoff)).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    before = stage_feed(raw.where(F.col("landed_at") <= limit), CLAIMS, as_of)
-    wh.replace_all("curated_claims_fact", marts.claims_fact(before, members, providers, as_of))
+    if warehouse is None:
+        before = stage_feed(raw.where(F.col("landed_at") <= limit), CLAIMS, as_of)
+        wh.replace_all("curated_claims_fact", marts.claims_fact(before, members, providers, as_of))
     batch = stage_feed(raw.where(F.col("landed_at") > limit), CLAIMS, as_of)
     merge_fact(wh, marts.claims_fact(batch, members, providers, as_of))
     return stored(wh, "curated_claims_fact", marts.FACT_COLUMNS)

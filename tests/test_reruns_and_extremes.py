@@ -11,9 +11,10 @@ from claimlake.functions import feed_amount, feed_date, money_sum
 from claimlake.operators.graphs import connected_components
 from claimlake.operators.quality import percent
 from claimlake.operators.sketches import approx_daily_distinct_members
-from claimlake.plans import loads, streams
+from claimlake.plans import history, loads, streams
 from claimlake.sources.landing import split_fields
 from claimlake.sources.warehouse import Warehouse
+from tests.made_up_feeds import claim, member, provider, write_feeds
 
 
 @pytest.mark.parametrize("old", [dt.date(2025, 1, 5), None])
@@ -83,3 +84,19 @@ def test_small_days_are_counted_exactly(spark):
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(60).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert [tuple(r) for r in connected_components(chain).groupBy("component").count().collect()] == [(0, 61)]
+
+
+def test_rerun_of_merge_and_history_changes_nothing(spark, tmp_path):
+    claims = [claim("C1"), claim("C2"), claim("C2", amount="12", day=9), claim("C3", day=9)]
+    members = [member("M1"), member("M1", "HMO", day=5), member("M1", "HMO", day=9), member("M2", day=9), member("M2", day=9)]
+    folder = write_feeds(spark, tmp_path, claims, members, [provider("P1")])
+    wh = Warehouse.create(spark)
+    cutoff = "2026-01-03 00:00:00"
+
+    def run():
+        fact = loads.fact_claim_upsert(spark, folder, cutoff, warehouse=wh).collect()
+        return sorted(map(str, fact)), sorted(map(str, history.member_dimension_history(spark, folder, cutoff, wh).collect()))
+
+    first = run()
+    assert len(first[0]) == 2 and len(first[1]) == 3
+    assert run() == first

@@ -27,6 +27,7 @@ from claimlake.llm import (
     simhash,
 )
 from claimlake.llm.lattice import Lattice
+from claimlake.sources.warehouse import session_setting
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, fingerprint string, piece string"
@@ -180,6 +181,28 @@ def test_passage_of_common_lines(spark):
     assert all((r.start, r.end, r.other_start, r.other_end) == (60, 120, 60, 120) for r in rows)
 
 
+def holding(part, count, seed):
+    """Texts of their own words around a common part."""
+    return [" ".join([prose(seed + 2 * i, 60, 10**6), part, prose(seed + 2 * i + 1, 60, 10**6)]) for i in range(count)]
+
+
+def test_every_two_texts_with_a_passage_are_linked(spark):
+    rows = passages.shared_passages(table(spark, holding(prose(11, 60, 10**6), 12, 1000))).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in rows} == {frozenset((i, j)) for i in range(12) for j in range(i)}
+
+
+@pytest.mark.parametrize("batch", [7, 10000])
+def test_texts_with_a_widely_held_passage_meet_in_one(spark, batch):
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch)):
+        rows = passages.shared_passages(table(spark, holding(prose(12, 60, 10**6), 50, 2000))).collect()
+    at = defaultdict(set)
+    for r in rows:
+        assert (r.start, r.end, r.other_start, r.other_end) == (60, 120, 60, 120)
+        at[r.doc_id].add(r.other_id)
+        at[r.other_id].add(r.doc_id)
+    assert max(map(len, at.values())) == 49 and len(rows) < 50 * 49 / 4
+
+
 def test_repeated_words_are_no_common_passage(spark):
     line = prose(9, 20, 10**6)
     texts = [f"{line} {f'{word} ' * 200}" for word in ("be", "the", "éé", "éanelle", *(f"word{i}" for i in range(60)))]

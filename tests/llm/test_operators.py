@@ -194,7 +194,7 @@ def test_every_two_texts_with_a_passage_are_linked(spark):
 @pytest.mark.parametrize("batch", [7, 10000])
 def test_texts_with_a_widely_held_passage_meet_in_one(spark, batch):
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch)):
-        rows = passages.shared_passages(table(spark, holding(prose(12, 60, 10**6), 50, 2000))).collect()
+        rows = passages.shared_passages(table(spark, holding(prose(12, 60, 10**6), 50, 3000))).collect()
     at = defaultdict(set)
     for r in rows:
         assert (r.start, r.end, r.other_start, r.other_end) == (60, 120, 60, 120)

@@ -19,3 +19,10 @@ def test_documents_without_any_language_label_stay(spark, small_dir):
     docs = texts.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identified_language(spark, docs, small_dir)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
+
+
+def test_languages_are_predicted_once_for_each_document(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    kept = corpus_pipeline.identified_language(spark, docs, small_dir)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -305,3 +305,10 @@ def test_repeated_bytes(spark):
 ])
 def test_empty_tables_give_no_rows(spark, work):
     assert work(table(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_a_word_is_tokenized_once_whatever_marks_follow():
+    tokens = packing.ChunkTokens(os.path.join(TOKENIZERS, packing.VOCABULARY))
+    plain, marked = tokens.encode(["word", "word, word. word!?"])
+    assert marked.count(plain) == 3
+    assert set(tokens.known) == {"word", ",", ".", "!?"}

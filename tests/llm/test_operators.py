@@ -312,3 +312,15 @@ def test_a_word_is_tokenized_once_whatever_marks_follow():
     plain, marked = tokens.encode(["word", "word, word. word!?"])
     assert marked.count(plain) == 3
     assert set(tokens.known) == {"word", ",", ".", "!?"}
+
+
+def test_shared_passages_free_the_disk_of_seeds(spark):
+    def stored():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_"))
+
+    docs = table(spark, [prose(i, 2000, 10**6) for i in range(200)])
+    before = stored()
+    rows = passages.shared_passages(docs)
+    assert rows.count() == 0
+    assert stored() - before < 200 * 2000  # a byte for each word; its seeds take more
